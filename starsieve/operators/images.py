@@ -435,6 +435,11 @@ MOMENT_SCHEMA = T.StructType(
 
 def intensity_moments(files: DataFrame, formula: str = "swapped") -> DataFrame:
     """Per used image: pixel count and the exact integer sum and sum of squares of its gray plane."""
+    return intensity_moments_of(usable_files(files).select("asset_id", "path", "content"), formula)
+
+
+def intensity_moments_of(src: DataFrame, formula: str = "swapped") -> DataFrame:
+    """Integer gray moments of (asset_id, path, content) rows that decode; others give no row."""
 
     def fn(row):
         img = _image_of(row)
@@ -443,7 +448,6 @@ def intensity_moments(files: DataFrame, formula: str = "swapped") -> DataFrame:
         y = pixels.int_gray(img, formula)
         return [{"n_pixels": int(y.size), "sum": int(y.sum()), "sum_sq": int((y * y).sum())}]
 
-    src = usable_files(files).select("asset_id", "path", "content")
     return map_files(src, fn, MOMENT_SCHEMA, ("asset_id",))
 
 
