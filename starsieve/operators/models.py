@@ -16,6 +16,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import StorageLevel
 
 from starsieve.functions import pixels
 from starsieve.functions import png
@@ -150,27 +151,35 @@ def pca_features(patches: DataFrame, fit_on: DataFrame | None = None, k: int = 2
     return model, model.transform(vec)
 
 
-def svm_on_pca(labelled: DataFrame, patches: DataFrame, k: int = 20, reg: float = 0.01):
+def svm_on_pca(labelled: DataFrame, patches: DataFrame, k: int = 20, reg: float = 0.01, max_iter: int = 50):
     """One-vs-rest linear SVM on standardised principal components, fitted on train images.
 
-    ``labelled`` holds (asset_id, family, split). Returns (model, predictions of test images).
+    ``labelled`` holds (asset_id, family, split). The projection is fitted first; the projected
+    training rows (k numbers per image) are persisted while the three binary machines train in
+    parallel. Returns (feature model, classifier model, predictions of test images).
     """
     data = patches.join(labelled, "asset_id").withColumn("_v", array_to_vector("pixels"))
     train = data.where(F.col("split") == "train")
-    pipe = Pipeline(
+    prep = Pipeline(
         stages=[
             StringIndexer(inputCol="family", outputCol="_label", stringOrderType="alphabetAsc"),
             StandardScaler(inputCol="_v", outputCol="_c", withMean=True, withStd=False),
             PCA(k=k, inputCol="_c", outputCol="_pc"),
             StandardScaler(inputCol="_pc", outputCol="_f", withMean=True, withStd=True),
-            OneVsRest(classifier=LinearSVC(featuresCol="_f", regParam=reg, maxIter=200), featuresCol="_f", labelCol="_label", predictionCol="_pred"),
         ]
-    )
-    model = pipe.fit(train)
-    labels = model.stages[0].labels
-    out = model.transform(data.where(F.col("split") == "test"))
+    ).fit(train)
+    projected = prep.transform(train).select("_f", "_label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        svm = OneVsRest(
+            classifier=LinearSVC(featuresCol="_f", regParam=reg, maxIter=max_iter), featuresCol="_f", labelCol="_label",
+            predictionCol="_pred", parallelism=3,
+        ).fit(projected)
+    finally:
+        projected.unpersist()
+    labels = prep.stages[0].labels
+    out = svm.transform(prep.transform(data.where(F.col("split") == "test")))
     out = IndexToString(inputCol="_pred", outputCol="predicted", labels=labels).transform(out)
-    return model, out.select("asset_id", "family", "predicted")
+    return prep, svm, out.select("asset_id", "family", "predicted")
 
 
 def classification_report(pred: DataFrame) -> DataFrame:

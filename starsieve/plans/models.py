@@ -52,8 +52,9 @@ def morphology_svm(spark: SparkSession, root: str, out: str | None = None) -> Da
     patches = models.crop_patches(usable)
     patches.write.mode("overwrite").parquet(f"{out}/patches")
     patches = spark.read.parquet(f"{out}/patches")
-    model, pred = models.svm_on_pca(lab, patches)
-    model.write().overwrite().save(f"{out}/model")
+    prep, svm, pred = models.svm_on_pca(lab, patches)
+    prep.write().overwrite().save(f"{out}/projection")
+    svm.write().overwrite().save(f"{out}/classifier")
     pred.write.mode("overwrite").parquet(f"{out}/predictions")
     pred = spark.read.parquet(f"{out}/predictions")
     models.classification_report(pred).write.mode("overwrite").parquet(f"{out}/report")
