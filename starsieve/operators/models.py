@@ -151,7 +151,7 @@ def pca_features(patches: DataFrame, fit_on: DataFrame | None = None, k: int = 2
     return model, model.transform(vec)
 
 
-def svm_on_pca(labelled: DataFrame, patches: DataFrame, k: int = 20, reg: float = 0.01, max_iter: int = 50):
+def svm_on_pca(labelled: DataFrame, patches: DataFrame, k: int = 20, reg: float = 0.01, max_iter: int = 30):
     """One-vs-rest linear SVM on standardised principal components, fitted on train images.
 
     ``labelled`` holds (asset_id, family, split). The projection is fitted first; the projected

@@ -24,6 +24,7 @@ from starsieve.functions.columns import (
     normalize_zero,
     numeric_columns,
 )
+from starsieve.functions.quantiles import exact_quantiles
 from starsieve.functions.ranking import with_global_position
 from starsieve.operators.cleaning import present
 
@@ -142,28 +143,17 @@ def distinct_counts_approx(df: DataFrame, rsd: float = 0.05) -> DataFrame:
 # --- moments and quantiles -----------------------------------------------------------------
 
 
-def exact_quantiles(c: Column, probs=QUARTILES) -> Column:
-    """Linear-interpolation quantiles (position (n - 1)p of the ascending values)."""
-    return F.percentile(c, list(probs))
-
-
 def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of each numeric column, as double."""
+    """Count, mean, sample std, min, quartiles and max of each numeric column, as double.
+
+    Moments come from one wide aggregation; the quartiles from exact range refinement over the
+    long form, which needs bounded memory per task whatever the column cardinality.
+    """
     cols = cols or numeric_columns(df)
     d = as_double(df, cols)
-    stats = per_column(
-        d,
-        cols,
-        {
-            "n": lambda c: F.count(c),
-            "mean": F.avg,
-            "std": F.stddev_samp,
-            "min": F.min,
-            "q": lambda c: exact_quantiles(c),
-            "max": F.max,
-        },
-    )
-    return stats.select(
+    stats = per_column(d, cols, {"n": lambda c: F.count(c), "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max})
+    q = exact_quantiles(long_values(d, cols), ["column_name"], QUARTILES)
+    return stats.join(q, "column_name", "left").select(
         "column_name",
         F.col("n").cast("bigint").alias("n"),
         "mean",
@@ -284,31 +274,41 @@ def target_profile(df: DataFrame, column: str = "redshift") -> DataFrame:
         F.min("x").alias("min"),
         F.max("x").alias("max"),
         F.avg("x").alias("mean"),
-        F.percentile("x", 0.5).alias("median"),
         F.stddev_samp("x").alias("std"),
         F.count_distinct("x").alias("n_distinct"),
         *_sign_counts(F.col("x")),
     )
     freq = base.where(F.col("x").isNotNull()).groupBy(F.col("x").alias("value")).agg(F.count(F.lit(1)).alias("n"))
     mode = freq.agg(F.max_by(F.col("value"), F.struct(F.col("n"), -F.col("value"))).alias("mode"))
+    median = exact_quantiles(base.where(F.col("x").isNotNull()).select(F.col("x").alias("value")), [], [0.5])
+    mode = mode.crossJoin(median.select(F.col("q")[0].alias("median")))
     n_rows = F.col("n_rows").cast("double")
 
     def pct(c: str) -> Column:
         return F.when(F.col("n_rows") > 0, 100.0 * F.col(c) / n_rows)
 
-    # Both sides are single-row aggregates.
-    return stats.crossJoin(mode).select(
+    # Both sides hold at most one row.
+    return stats.join(mode, how="left").select(
         "n_rows", "min", "max", "mean", "median", "std", "mode",
         F.col("n_distinct").cast("bigint"), "n_zero", "n_negative", "n_positive",
         pct("n_zero").alias("pct_zero"), pct("n_negative").alias("pct_negative"), pct("n_positive").alias("pct_positive"),
     )
 
 
+def _positive_medians(df: DataFrame, group: str | None, column: str) -> DataFrame:
+    x = nan_to_null(F.col(column))
+    keys = [F.col(group).alias("class_value")] if group else []
+    pos = df.select(*keys, x.alias("value")).where(F.col("value") > 0)
+    return exact_quantiles(pos, ["class_value"] if group else [], [0.5]).select(
+        *(["class_value"] if group else []), F.col("q")[0].alias("median_above")
+    )
+
+
 def sign_profile(df: DataFrame, group: str = "class", column: str = "redshift") -> DataFrame:
     """Per group value: total rows, counts above/at/below zero, share above, stats of positives."""
     x = nan_to_null(F.col(column))
     pos = F.when(x > 0, x)
-    return df.groupBy(F.col(group).alias("class_value")).agg(
+    stats = df.groupBy(F.col(group).alias("class_value")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(x > 0).alias("above_zero"),
         F.count_if(x == 0).alias("at_zero"),
@@ -317,8 +317,10 @@ def sign_profile(df: DataFrame, group: str = "class", column: str = "redshift")
         F.min(pos).alias("min_above"),
         F.max(pos).alias("max_above"),
         F.avg(pos).alias("mean_above"),
-        F.percentile(pos, 0.5).alias("median_above"),
     )
+    med = _positive_medians(df, group, column).withColumnRenamed("class_value", "_cv")
+    # One row per group value on each side; the group value may be null.
+    return stats.join(med, stats["class_value"].eqNullSafe(med["_cv"]), "left").drop("_cv")
 
 
 def subgroup_sign_profile(df: DataFrame, class_value: str = "STAR", group: str = "class", column: str = "redshift") -> DataFrame:
@@ -326,7 +328,7 @@ def subgroup_sign_profile(df: DataFrame, class_value: str = "STAR", group: str =
     x = nan_to_null(F.col(column))
     pos = F.when(x > 0, x)
     sub = df.where(F.col(group) == F.lit(class_value))
-    return sub.agg(
+    stats = sub.agg(
         F.lit(class_value).alias("class_value"),
         F.count(F.lit(1)).alias("total"),
         F.count_if(x > 0).alias("above_zero"),
@@ -336,8 +338,9 @@ def subgroup_sign_profile(df: DataFrame, class_value: str = "STAR", group: str =
         F.min(pos).alias("min_above"),
         F.max(pos).alias("max_above"),
         F.avg(pos).alias("mean_above"),
-        F.percentile(pos, 0.5).alias("median_above"),
     )
+    # Both sides hold at most one row.
+    return stats.join(_positive_medians(sub, None, column), how="left")
 
 
 def grouped_profile(df: DataFrame, group: str, column: str = "redshift") -> DataFrame:
@@ -349,13 +352,13 @@ def grouped_profile(df: DataFrame, group: str, column: str = "redshift") -> Data
         F.min("x").alias("min"),
         F.max("x").alias("max"),
         F.avg("x").alias("mean"),
-        F.percentile("x", 0.5).alias("median"),
         F.stddev_samp("x").alias("std"),
         *_sign_counts(F.col("x")),
     )
     freq = base.groupBy("_g", F.col("x").alias("value")).agg(F.count(F.lit(1)).alias("n"))
     m = modes(freq, ["_g"])
-    return stats.join(m, "_g", "left")
+    med = exact_quantiles(base.select("_g", F.col("x").alias("value")), ["_g"], [0.5]).select("_g", F.col("q")[0].alias("median"))
+    return stats.join(m, "_g", "left").join(med, "_g", "left")
 
 
 # --- distributions -----------------------------------------------------------------------
@@ -407,15 +410,17 @@ def histogram(df: DataFrame, cols: list[str] | None = None, bins: int = 50, floo
 
 def box_stats_long(long: DataFrame, key: str) -> DataFrame:
     """Quartiles, 1.5 IQR fences, whiskers and outlier counts per key of (key, value) rows."""
-    q = long.groupBy(key).agg(F.count(F.lit(1)).alias("n"), exact_quantiles(F.col("value")).alias("_q"))
-    q = q.select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(long, [key], QUARTILES)
+    q = q.select(key, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr")).withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr"))
     v = F.col("value")
+    # q holds one row per key (a column or a class), so it is broadcast to the scan.
     tails = (
         long.join(F.broadcast(q.select(key, "lower_fence", "upper_fence")), key)
         .groupBy(key)
         .agg(
+            F.count(F.lit(1)).alias("n"),
             F.min(F.when(v >= F.col("lower_fence"), v)).alias("lower_whisker"),
             F.max(F.when(v <= F.col("upper_fence"), v)).alias("upper_whisker"),
             F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("n_outliers"),
@@ -441,12 +446,12 @@ def kernel_density(values: DataFrame, key: str, points: int = 100) -> DataFrame:
     stats = values.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
-        F.percentile("value", 0.5).alias("median"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.stddev_samp("value").alias("_sd"),
     )
-    stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("n").cast("double"), -0.2))
+    med = exact_quantiles(values, [key], [0.5]).select(key, F.col("q")[0].alias("median"))
+    stats = stats.join(med, key).withColumn("_h", F.col("_sd") * F.pow(F.col("n").cast("double"), -0.2))
     step = (F.col("max") - F.col("min")) / (points - 1)
     joined = values.join(F.broadcast(stats.select(key, "min", "max", "_h")), key)
     sums = [

@@ -260,14 +260,13 @@ def magnitudes_by_class(spark: SparkSession, root: str) -> DataFrame:
     long = cur.select(F.col("class").alias("class_name"), *MAGNITUDES).unpivot(["class_name"], list(MAGNITUDES), "column_name", "value")
     long = long.where(F.col("value").isNotNull())
     v = F.col("value")
-    q = profiling.exact_quantiles(v)
-    return (
-        long.groupBy("class_name", "column_name")
-        .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"))
-        .select(
-            "class_name", "column_name", F.col("n").cast("bigint"), "mean", "std", "min",
-            F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-        )
+    moments = long.groupBy("class_name", "column_name").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    q = profiling.exact_quantiles(long, ["class_name", "column_name"], profiling.QUARTILES)
+    return moments.join(q, ["class_name", "column_name"]).select(
+        "class_name", "column_name", F.col("n").cast("bigint"), "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.functions.quantiles import exact_quantiles
 from starsieve.operators import images, labels
 from starsieve.session import table_path
 from starsieve.sources.tables import read_asset_map, read_image_files, read_labels
@@ -136,9 +137,11 @@ def family_object_size(spark: SparkSession, root: str) -> DataFrame:
     """Largest-region area per morphology family over labelled images."""
     a = analysis(spark, root).join(labelled_families(spark, root), "asset_id")
     area = F.col("largest.area")
-    return a.groupBy("family").agg(
+    counts = a.groupBy("family").agg(
         F.count(F.lit(1)).alias("n_images"),
         F.count_if(F.col("largest").isNull()).alias("n_without_object"),
         F.avg(area).alias("mean_area"),
-        F.percentile(area, 0.5).alias("median_area"),
     )
+    areas = a.where(F.col("largest").isNotNull()).select("family", area.cast("double").alias("value"))
+    med = exact_quantiles(areas, ["family"], [0.5]).select("family", F.col("q")[0].alias("median_area"))
+    return counts.join(med, "family", "left")

@@ -47,7 +47,8 @@ def labelled_family_split(spark: SparkSession, root: str, share: float = 0.2, se
 def morphology_svm(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Linear SVM on principal components of object crops; test-image predictions."""
     out = out or fresh_dir(spark, "morphology_svm")
-    lab = labelled_family_split(spark, root)
+    labelled_family_split(spark, root).write.mode("overwrite").parquet(f"{out}/labels")
+    lab = spark.read.parquet(f"{out}/labels")
     usable = images.usable_files(image_files(spark, root)).join(lab.select("asset_id"), "asset_id", "left_semi")
     patches = models.crop_patches(usable)
     patches.write.mode("overwrite").parquet(f"{out}/patches")
