@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-BUCKETS = 4096
+BUCKETS = 65536
 
 
 def exact_quantiles(long: DataFrame, keys: list[str], probs, value: str = "value", max_rounds: int = 64) -> DataFrame:
@@ -60,28 +60,37 @@ def _refine(spark, data: DataFrame, long: DataFrame, keys: list[str], probs: lis
     resolved = {t: st["lo"] for t, st in targets.items() if st["lo"] == st["hi"]}
     open_ = {t: st for t, st in targets.items() if t not in resolved}
     key_types = [long.schema[k].dataType for k in keys]
-    target_schema = T.StructType(
+    interval_schema = T.StructType(
         [T.StructField(k, dt) for k, dt in zip(keys, key_types)]
-        + [T.StructField("_t", T.LongType()), T.StructField("_rank", T.LongType()), T.StructField("_below", T.LongType()),
-           T.StructField("_tlo", T.DoubleType()), T.StructField("_thi", T.DoubleType())]
+        + [T.StructField("_i", T.LongType()), T.StructField("_tlo", T.DoubleType()), T.StructField("_thi", T.DoubleType())]
     )
+    target_schema = "_t long, _i long, _rank long, _below long"
     for _ in range(max_rounds):
         if not open_:
             break
         ids = list(open_)
-        rows = [(*t[0], i, t[1], open_[t]["below"], open_[t]["lo"], open_[t]["hi"]) for i, t in enumerate(ids)]
-        # One row per unresolved target rank: a small table, broadcast to the scan.
-        tdf = spark.createDataFrame(rows, target_schema)
-        cond = [data[k].eqNullSafe(tdf[k]) for k in keys] + [F.col("_v") >= F.col("_tlo"), F.col("_v") <= F.col("_thi")]
-        joined = data.join(F.broadcast(tdf), cond) if keys else data.crossJoin(F.broadcast(tdf)).where(cond[0] & cond[1])
+        # Target ranks of one group that share a value range share one bucket count.
+        intervals: dict[tuple, int] = {}
+        for t in ids:
+            intervals.setdefault((t[0], open_[t]["lo"], open_[t]["hi"]), len(intervals))
+        irows = [(*key, i, lo, hi) for (key, lo, hi), i in intervals.items()]
+        trows = [(j, intervals[(t[0], open_[t]["lo"], open_[t]["hi"])], t[1], open_[t]["below"]) for j, t in enumerate(ids)]
+        # Both tables hold one row per unresolved range or rank: small, broadcast to the scan.
+        idf = spark.createDataFrame(irows, interval_schema)
+        tdf = spark.createDataFrame(trows, target_schema)
+        in_range = (F.col("_v") >= F.col("_tlo")) & (F.col("_v") <= F.col("_thi"))
+        if keys:
+            joined = data.join(F.broadcast(idf), [data[k].eqNullSafe(idf[k]) for k in keys]).where(in_range)
+        else:
+            joined = data.crossJoin(F.broadcast(idf)).where(in_range)
         bucket = F.least(F.lit(BUCKETS - 1), F.floor(F.lit(float(BUCKETS)) * (F.col("_v") - F.col("_tlo")) / (F.col("_thi") - F.col("_tlo"))))
-        counts = joined.groupBy("_t", bucket.alias("_b")).agg(
+        counts = joined.groupBy("_i", bucket.alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
         )
-        w = Window.partitionBy("_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.partitionBy("_i").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         cum = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
         chosen = (
-            cum.join(F.broadcast(tdf.select("_t", "_rank", "_below")), "_t")
+            cum.join(F.broadcast(tdf), "_i")
             .where((F.col("_below") + F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_below") + F.col("_before") + F.col("_c")))
             .select("_t", "_before", "_bmin", "_bmax")
             .collect()
