@@ -173,9 +173,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sketches = _sketches(rows).checkpoint()
     filled = sketches.where("n > 0")
     # Equal sets: the smallest key stands for all.
-    equal = filled.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    equal = filled.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
     first = filled.join(equal.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "sketch", "bands")
-    bands = first.select("id", "n", F.explode("bands").alias("band"))
+    bands = first.select("id", "n", F.posexplode("bands").alias("at", "band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("c")).where("c > 1").select("band")
     bands = bands.join(shared, "band").checkpoint()
     candidates = first.select("id", "n", "sketch").join(bands.select("id").distinct(), "id", "left_semi").join(rows, "id").checkpoint()
@@ -191,10 +191,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     labelled = bands.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    rest = labelled.join(mixed, "band").checkpoint()
+    rest = labelled.join(mixed, "band").join(first.select("id", "bands"), "id").checkpoint()
     most = "least(l.n - l.u, r.n - r.u)"
     near = f"l.band = r.band and l.id < r.id and l.component <> r.component and 100 * {most} >= {percent} * (l.n + r.n - {most})"
-    left = rest.alias("l").join(rest.alias("r"), F.expr(near)).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    # A pair counts in the first band that it shares.
+    once = "not arrays_overlap(slice(l.bands, 1, l.at), slice(r.bands, 1, r.at))"
+    left = rest.alias("l").join(rest.alias("r"), F.expr(f"{near} and {once}")).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
     more = _confirmed(left.join(pairs, ["a", "b"], "left_anti"), candidates, percent).checkpoint()
     if more.take(1):
         found = components(links.unionAll(more))
