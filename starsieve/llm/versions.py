@@ -17,8 +17,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PARAGRAPH = r"[^\n]{1,120}[^\n.!?]*[.!?]*"
+PARAGRAPH = r"[^\n]{1,160}[^\n.!?]*[.!?]*"
 WIDTH = 8  # cells in each third of the smallest table
+GROUP = 8
 ROUNDS = 20
 
 
@@ -41,9 +42,20 @@ def _place(digest: Column, third: int, width: Column) -> Column:
     return F.pmod(F.shiftrightunsigned(digest, 21 * third), width)
 
 
-def _cells(width: Column, cell: Callable[[Column, int], Column]) -> Column:
-    """The three thirds of a table, one after the other."""
-    third = lambda k: F.transform(F.sequence(F.lit(0).cast("long"), width - 1), lambda at: cell(at, k))
+def _cells(items: Column, digest: Callable[[Column], Column], width: Column, cell: Callable[[Column, Column], Column]) -> Column:
+    """The three thirds of a table, one after the other: cell(items in it, its number) for each cell.
+
+    Items are first dealt to groups of cells, so that a cell looks through few of them.
+    """
+
+    def third(k: int) -> Column:
+        placed = F.transform(items, lambda x: F.struct(_place(digest(x), k, width).alias("at"), x.alias("item")))
+        held = lambda some, at: F.filter(some, lambda x: x["at"] == at)
+        group = lambda first, some: F.transform(F.sequence(first, F.least(first + GROUP, width) - 1), lambda at: cell(held(some, at), at + width * k))
+        near = lambda placed, first: F.filter(placed, lambda x: (x["at"] >= first) & (x["at"] < first + GROUP))
+        firsts = F.sequence(F.lit(0).cast("long"), width - 1, F.lit(GROUP).cast("long"))
+        return _let(placed, lambda placed: F.flatten(F.transform(firsts, lambda first: _let(near(placed, first), lambda some: group(first, some)))))
+
     return F.concat(third(0), third(1), third(2))
 
 
@@ -57,14 +69,14 @@ def _xor(items: Column, of: Callable[[Column], Column], zero: Column) -> Column:
 
 def _taken(held: Column, signed: bool) -> Column:
     """The contents of a cell that holds these digests; signed ones are (key, n) with n 1 or -1."""
-    key = (lambda x: x["key"]) if signed else (lambda x: x)
-    count = _sum(held, lambda x: x["n"]) if signed else F.size(held)
+    key = (lambda x: x["item"]["key"]) if signed else (lambda x: x["item"])
+    count = _sum(held, lambda x: x["item"]["n"]) if signed else F.size(held)
     return F.struct(count.alias("n"), _xor(held, key, F.lit(0).cast("long")).alias("key"), _xor(held, lambda x: _check(key(x)), F.lit(0)).alias("check"))
 
 
 def table(digests: Column, width: Column) -> Column:
     """The lookup table of an array of digests."""
-    return _cells(width, lambda at, k: _taken(F.filter(digests, lambda d: _place(d, k, width) == at), False))
+    return _cells(digests, lambda d: d, width, lambda held, at: _taken(held, False))
 
 
 def _less(a: Column, b: Column) -> Column:
@@ -78,10 +90,15 @@ def peeled(difference: Column, width: Column) -> Column:
     def strip(state: Column, _: Column) -> Column:
         cells = state["cells"]
         lone = F.array_distinct(F.transform(F.filter(cells, single), lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
-        without = lambda lone: _cells(width, lambda at, k: _less(F.get(cells, (at + width * k).cast("int")), _taken(F.filter(lone, lambda d: _place(d["key"], k, width) == at), True)))
-        return _let(lone, lambda lone: F.when(F.size(lone) == 0, state).otherwise(F.struct(without(lone).alias("cells"), F.concat(state["found"], lone).alias("found"))))
-
-    start = F.struct(difference.alias("cells"), F.array().cast("array<struct<key:bigint,n:int>>").alias("found"))
+        rest = lambda held, at: F.when(F.size(held) == 0, F.get(cells, at.cast("int"))).otherwise(_less(F.get(cells, at.cast("int")), _taken(held, True)))
+        next_state = lambda lone: F.struct(
+            F.when(F.size(lone) == 0, cells).otherwise(_cells(lone, lambda d: d["key"], width, rest)).alias("cells"),
+            F.concat(state["found"], lone).alias("found"),
+            (F.size(lone) > 0).alias("more"),
+        )
+        return F.when(state["more"], _let(lone, next_state)).otherwise(state)
+
+    start = F.struct(difference.alias("cells"), F.array().cast("array<struct<key:bigint,n:int>>").alias("found"), F.lit(True).alias("more"))
     empty = lambda cells: ~F.exists(cells, lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, strip, lambda s: F.when(empty(s["cells"]), s["found"]))
 
@@ -97,16 +114,17 @@ def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
     of them, larger tables would only list both texts, and the estimate stands.
     """
     total = F.size(a) + F.size(b)
-    share = lambda n: F.when(n.isNotNull(), F.greatest(F.lit(0.0), (total - n) / F.greatest(total + n, F.lit(1))))
+    share = lambda n: _let(n, lambda n: F.when(n.isNotNull(), F.greatest(F.lit(0.0), (total - n) / F.greatest(total + n, F.lit(1)))))
     width = F.lit(WIDTH).cast("long")
     more = lambda size: peeled(_subtract(table(a, size), table(b, size)), size)
 
     def by(difference: Column) -> Column:
         squares = _sum(difference, lambda c: c["n"] * c["n"]) / 3
-        differ = (squares * WIDTH - F.pow(F.size(a) - F.size(b), F.lit(2))) / (WIDTH - 1)
-        tries = [_let((F.ceil(F.greatest(differ, F.lit(8.0)) * x / 3) + 2).cast("long"), more) for x in (1.7, 3, 6, 12)]
-        larger = F.when(differ < 0.75 * total, share(F.size(F.coalesce(*tries)))).otherwise(share(differ))
-        return F.coalesce(share(F.size(peeled(difference, width))), larger, share(differ))
+        estimate = (squares * WIDTH - F.pow(F.size(a) - F.size(b), F.lit(2))) / (WIDTH - 1)
+        tries = lambda differ: [_let((F.ceil(F.greatest(differ, F.lit(8.0)) * x / 3) + 2).cast("long"), more) for x in (2, 4, 10)]
+        larger = lambda differ: F.when(differ < 0.6 * total, share(F.size(F.coalesce(*tries(differ)))))
+        smallest = lambda differ: F.when(differ <= 3 * WIDTH, share(F.size(peeled(difference, width))))
+        return _let(estimate, lambda differ: F.coalesce(smallest(differ), larger(differ), share(differ)))
 
     return F.when(a == b, 1.0).otherwise(_let(_subtract(table_a, table_b), by))
 
