@@ -109,7 +109,7 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", gram_
     whole = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("k"), F.col(text).alias("text"))
     scanned = whole.mapInArrow(scan, "k long, lines binary, marks array<long>, places array<int>").checkpoint()
     marks = scanned.select("k", F.explode(F.arrays_zip("marks", "places")).alias("m")).select("k", F.col("m.marks").alias("mark"), F.col("m.places").alias("place"))
-    first = marks.groupBy("mark").agg(F.min(F.struct("k", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("mark", "first")
+    first = marks.groupBy("mark").agg(F.min(F.struct("k", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("mark", "first").checkpoint()
     # One row for each document and earlier document, with the places that they share.
     later = (
         marks.join(first, "mark")
