@@ -43,18 +43,28 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.ids = [k.to_bytes(ITEM, "little") for k in range(self.tokenizer.get_vocab_size())]
         # Bytes as printable characters: visible Latin-1 characters stand for themselves, the others follow from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.letter = {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
+    def _part(self, letters: str) -> bytes:
+        """Ids of one match of the split pattern."""
+        shown = letters if letters.isascii() and letters.isalpha() else "".join(map(self.letter.__getitem__, letters.encode()))
+        return b"".join([self.ids[t.id] for t in self.model.tokenize(shown)])
+
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            parts = [word.lower()]
+        whole = unicodedata.is_normalized("NFC", word)
+        low = (word if whole else unicodedata.normalize("NFC", word)).replace("Σ", "σ").lower()
+        if whole and low != word:
+            ids = self[low]
+        elif low.isalpha():
+            ids = self._part(low)
+        elif whole and low[:-1].isalpha():  # letters and a last other character are matches of their own
+            ids = self[low[:-1]] + self[low[-1]]
         else:
-            word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-            parts = ["".join(map(self.letter.__getitem__, part.encode())) for part in self.SPLIT.findall(word)]
-        ids = b"".join(t.id.to_bytes(ITEM, "little") for part in parts for t in self.model.tokenize(part))
+            ids = b"".join(map(self._part, self.SPLIT.findall(low)))
         self[word] = ids
         return ids
 
