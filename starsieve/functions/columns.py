@@ -102,7 +102,7 @@ ASSET_FILE_PATTERN = r"^(.*/)?([0-9]+)\.png$"
 def asset_id_from_path(c: str | Column = "path") -> Column:
     """The asset ID of a well-named cutout file, or null for any other name."""
     digits = F.regexp_extract(col(c), ASSET_FILE_PATTERN, 2)
-    return F.when(col(c).rlike(ASSET_FILE_PATTERN), digits.cast("decimal(38,0)")).cast("bigint")
+    return F.when(col(c).rlike(ASSET_FILE_PATTERN), digits.try_cast("bigint"))
 
 
 # The 8-byte signature every PNG file starts with.

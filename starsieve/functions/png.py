@@ -56,6 +56,8 @@ def _parse(data: bytes):
                 raise PngError("first chunk is not IHDR")
             header = struct.unpack(">IIBBBBB", body)
         elif ctype == b"PLTE":
+            if len(body) % 3:
+                raise PngError("palette has the wrong size")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"IDAT":
             idat.append(body)
@@ -67,16 +69,15 @@ def _parse(data: bytes):
     if ctype_ == 3 and palette is None:
         raise PngError("palette image without PLTE")
     d = zlib.decompressobj()
+    bpp = SAMPLES[ctype_]
+    stride = width * bpp
     try:
-        raw = d.decompress(b"".join(idat))
+        # One byte more than the image needs, so that a longer stream is noticed but not inflated.
+        raw = d.decompress(b"".join(idat), height * (stride + 1) + 1)
     except zlib.error as exc:
         raise PngError(str(exc)) from exc
-    if not d.eof:
-        raise PngError("image data stream is truncated")
-    bpp = SAMPLES[ctype_]
-    stride = width * bpp
-    if len(raw) != height * (stride + 1):
-        raise PngError("image data has the wrong size")
+    if len(raw) != height * (stride + 1) or not d.eof:
+        raise PngError("image data has the wrong size or is truncated")
     lines = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
     if int(lines[:, 0].max()) > 4:
         raise PngError("unknown scanline filter")

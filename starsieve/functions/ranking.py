@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from starsieve.session import work_dir
+
 
 def with_global_position(df: DataFrame, order: list[Column | str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 1-based position over a total order of the rows.
@@ -23,7 +25,9 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sorted_df = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
+    # Range borders are drawn from a sample, anew each time; stored rows are counted and numbered alike.
+    work_dir(spark)
+    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     # One row per partition: its row count; the running total gives each partition's offset.
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))

@@ -115,15 +115,12 @@ def preview_rows(df: DataFrame, order: list[str], offset: int = 0, n: int = 5) -
 
 
 def latest_per_key(df: DataFrame, key: str = "obj_ID", ts: str = "loaded_at") -> DataFrame:
-    """One row per key: the row with the greatest timestamp (rows equal in key and ts are copies)."""
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(packed, F.col(ts)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        .select(*df.columns)
-    )
+    """One row per key: the row with the greatest timestamp (rows equal in key and ts are copies).
+
+    Each column has its own aggregate, so that columns nobody reads are pruned from the scan.
+    """
+    latest = [F.max(ts).alias(ts) if c == ts else F.max_by(c, ts).alias(c) for c in df.columns if c != key]
+    return df.groupBy(key).agg(*latest).select(*df.columns)
 
 
 # Validation rules of an ingest, each tested on its own.
@@ -162,35 +159,23 @@ def current_rows(df: DataFrame) -> DataFrame:
     return latest_per_key(df, "obj_ID", "loaded_at")
 
 
-def object_merge_state(df: DataFrame) -> DataFrame:
-    """Per-object merge state of delivered rows: latest row, deliveries, first delivery.
+def delivery_summaries(df: DataFrame) -> DataFrame:
+    """One row per object and load batch: the delivered row (repeats in a batch are copies) and n_rows."""
+    others = [c for c in df.columns if c not in ("obj_ID", "loaded_at")]
+    per = df.groupBy("obj_ID", "loaded_at").agg(*[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("n_rows"))
+    return per.select(*df.columns, "n_rows")
 
-    The result is an associative summary: merging two summaries with :func:`merge_object_states`
-    equals summarising the union of their rows, so batches can be merged one at a time, all at
-    once, or in any grouping.
-    """
-    others = [c for c in df.columns if c != "obj_ID"]
-    return (
-        df.groupBy("obj_ID")
-        .agg(
-            F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"),
-            F.count(F.lit(1)).alias("n_deliveries"),
-            F.min("loaded_at").alias("first_loaded_at"),
-        )
-        .select("obj_ID", *[F.col(f"_row.{c}").alias(c) for c in others], "n_deliveries", "first_loaded_at")
-    )
 
+def current_from_summaries(summaries: DataFrame) -> DataFrame:
+    """The latest delivery of each object with n_deliveries and first_loaded_at.
 
-def merge_object_states(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Merge two per-object states; the later delivery wins, counts add up."""
-    both = current.unionByName(update)
-    cols = [c for c in current.columns if c not in ("obj_ID", "n_deliveries", "first_loaded_at")]
-    return (
-        both.groupBy("obj_ID")
-        .agg(
-            F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"),
-            F.sum("n_deliveries").cast("bigint").alias("n_deliveries"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-        )
-        .select("obj_ID", *[F.col(f"_row.{c}").alias(c) for c in cols], "n_deliveries", "first_loaded_at")
+    A batch that was summarised more than once counts once, and the order of batches is irrelevant.
+    """
+    others = [c for c in summaries.columns if c not in ("obj_ID", "loaded_at", "n_rows")]
+    once = summaries.groupBy("obj_ID", "loaded_at").agg(*[F.any_value(c).alias(c) for c in others], F.max("n_rows").alias("n_rows"))
+    return once.groupBy("obj_ID").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in others],
+        F.max("loaded_at").alias("loaded_at"),
+        F.sum("n_rows").alias("n_deliveries"),
+        F.min("loaded_at").alias("first_loaded_at"),
     )

@@ -80,9 +80,12 @@ def forest_regression(scaled: DataFrame, features=FEATURES, target: str = TARGET
     vec = array_to_vector(F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in features]))
     data = scaled.withColumn("features_vec", vec)
     train = data.where((F.col("split") == "train") & F.col(target).isNotNull())
+    # Trees draw their rows by partition and position, so both follow from the data alone.
+    parts = max(8, train.count() // 100_000)
+    train = train.repartition(parts, "obj_ID").sortWithinPartitions("obj_ID")
     rf = RandomForestRegressor(
         featuresCol="features_vec", labelCol=target, predictionCol="predicted", numTrees=num_trees, maxDepth=max_depth,
-        seed=seed, subsamplingRate=0.8, featureSubsetStrategy="onethird",
+        seed=seed, subsamplingRate=1.0, featureSubsetStrategy="onethird",
     )
     model = rf.fit(train)
     pred = model.transform(data.where(F.col("split") == "test")).select("obj_ID", target, "predicted")

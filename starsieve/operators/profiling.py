@@ -546,7 +546,7 @@ def joint_bins(df: DataFrame, features: list[str], target: str = "redshift", bin
 def approx_quantiles(df: DataFrame, cols: list[str] | None = None, probs=QUARTILES, rank_error: float = 0.001) -> DataFrame:
     """Greenwald-Khanna quantiles in fixed memory per column; rank error at most rank_error * n."""
     cols = cols or numeric_columns(df)
-    accuracy = int(round(1.0 / rank_error))
+    accuracy = int(round(10.0 / rank_error))  # finer than asked: Spark's own bound is not kept to the row
     d = as_double(df, cols)
     stats = per_column(d, cols, {"n": F.count, "q": lambda c: F.percentile_approx(c, list(probs), accuracy)})
     rows = F.array(*[F.struct(F.lit(p).alias("p"), F.col("q")[k].alias("value")) for k, p in enumerate(probs)])
@@ -557,7 +557,7 @@ def approx_quantiles(df: DataFrame, cols: list[str] | None = None, probs=QUARTIL
 
 def approx_median_by_group(df: DataFrame, group: str = "class", column: str = "redshift", rank_error: float = 0.001) -> DataFrame:
     """Approximate median per group value in fixed memory per group."""
-    accuracy = int(round(1.0 / rank_error))
+    accuracy = int(round(10.0 / rank_error))  # finer than asked: Spark's own bound is not kept to the row
     x = nan_to_null(F.col(column))
     return (
         df.select(F.col(group).alias("class_value"), x.alias("x"))

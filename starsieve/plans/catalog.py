@@ -1,7 +1,7 @@
 """Catalogue jobs: each takes a session and the folder holding the Parquet tables.
 
-These bind the operators to the stored catalogue (``photo_catalog.parquet``) and return lazy
-DataFrames; nothing is collected.
+These bind the operators to the stored catalogue (``photo_catalog.parquet``) and return DataFrames.
+Reports that belong to a job are stored in a folder of their own under the shared work folder.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.columns import MAGNITUDES, SENTINEL, any_null, any_sentinel, encode_class, is_known_class
 from starsieve.operators import cleaning, features, profiling
-from starsieve.session import table_path
+from starsieve.session import fresh_dir, table_path
 from starsieve.functions.columns import with_nan_as_null
 from starsieve.sources.catalog import CATALOG_FLOATS, TECHNICAL_COLUMNS, read_catalog, read_catalog_raw
 
@@ -19,6 +19,13 @@ from starsieve.sources.catalog import CATALOG_FLOATS, TECHNICAL_COLUMNS, read_ca
 CLEAN_COLUMNS = ["alpha", "delta", "u", "g", "r", "i", "z", "class_code", "redshift"]
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a table into a new folder under the shared work folder and read it back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_catalog(spark, table_path(root, "photo_catalog"))
 
@@ -56,7 +63,8 @@ def filtered_rows(spark: SparkSession, root: str, conditions=cleaning.DEFAULT_CO
 
 
 def sentinel_free_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows without the -9999 sentinel in u, g or z, as delivered."""
+    """Rows without the -9999 sentinel in u, g or z, as delivered; stores the numbers removed and left."""
+    store(sentinel_removal_report(spark, root), "sentinel_report")
     return cleaning.drop_sentinel_rows(catalog_as_stored(spark, root))
 
 
@@ -65,8 +73,10 @@ def sentinel_removal_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_technical_columns(spark: SparkSession, root: str) -> DataFrame:
-    """The catalogue without its nine ID and technical columns."""
-    return cleaning.drop_columns(catalog_as_stored(spark, root))
+    """The catalogue without its nine ID and technical columns; stores which were dropped and which are left."""
+    raw = catalog_as_stored(spark, root)
+    store(spark.createDataFrame([cleaning.drop_columns_report(raw)], "dropped array<string>, left array<string>"), "column_report")
+    return cleaning.drop_columns(raw)
 
 
 def numeric_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +208,10 @@ def median_redshift_by_class_approx(spark: SparkSession, root: str, rank_error:
 
 
 def encoded_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class codes of every row; stores the mapping and the counts of each text and code."""
     cat = catalog_as_stored(spark, root)
+    store(features.mapping_table(spark), "class_mapping")
+    store(features.encoding_report(cat), "encoding_report")
     return cat.select("obj_ID", "loaded_at", F.col("class").alias("class_text"), encode_class("class").alias("class_code"))
 
 
@@ -208,15 +221,21 @@ def decoded_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Features and target of every kept object; stores the features' names in their order."""
+    store(spark.createDataFrame(list(enumerate(features.FEATURES)), "position int, feature string"), "feature_names")
     return features.features_and_target(features.kept_objects(catalog(spark, root)))
 
 
 def splits(spark: SparkSession, root: str, share: float = 0.2, seed: int = 42) -> DataFrame:
-    return features.train_test_split(features.kept_objects(catalog(spark, root)), share, seed)
+    """The split of every kept object; stores the size and share of each part."""
+    found = store(features.train_test_split(features.kept_objects(catalog(spark, root)), share, seed), "splits")
+    store(features.split_report(found), "split_report")
+    return found
 
 
 def fitted_scaler(spark: SparkSession, root: str) -> DataFrame:
-    return features.prepare(catalog(spark, root)).scaler.table
+    """Mean and spread of each feature on the training rows, stored for later use."""
+    return store(features.prepare(catalog(spark, root)).scaler.table, "scaler")
 
 
 def scaled_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ function of the inputs and the seed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from starsieve.operators import cleaning, features, images, labels
 from starsieve.plans.catalog import catalog, catalog_as_stored
 from starsieve.plans.images import asset_map, image_files, morphology_labels
 from starsieve.session import fresh_dir
-from starsieve.sources.catalog import CATALOG_COLUMNS
+from starsieve.sources.catalog import CATALOG_COLUMNS, TECHNICAL_COLUMNS
 
 
 def write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -43,7 +45,7 @@ def prepare_splits(spark: SparkSession, root: str, out: str | None = None, share
     # Materialise the kept set once: the split, the scaler and the outputs all read it.
     kept = write(features.kept_objects(cat).drop("loaded_at"), f"{out}/kept_objects")
     splits = features.train_test_split(kept, share, seed)
-    labelled = write(kept.join(splits, "obj_ID"), f"{out}/kept", ["split"])
+    labelled = write(kept.join(splits, "obj_ID").drop(*[c for c in TECHNICAL_COLUMNS if c != "obj_ID"]), f"{out}/kept", ["split"])
     write(features.mapping_table(spark), f"{out}/class_mapping")
     scaler = features.scaler_fit(labelled.where(F.col("split") == "train"))
     stored = write(scaler.table, f"{out}/scaler")
@@ -59,51 +61,15 @@ def prepare_splits(spark: SparkSession, root: str, out: str | None = None, share
 _STATE_COLUMNS = CATALOG_COLUMNS + ["n_deliveries", "first_loaded_at"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/meta/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
 def upsert_batches(spark: SparkSession, table: str, batches: DataFrame) -> DataFrame:
-    """Merge catalogue load batches into a current table keyed by obj_ID; returns the table.
+    """Merge whole catalogue load batches into a current table keyed by obj_ID; returns the table.
 
-    The table is a sequence of versions ``v=<n>``; a version counts once its ``meta`` (holding the
-    latest merged loaded_at) is written, so a crash mid-write is redone on restart. Batches with
-    loaded_at at or before the high-water mark were merged already and are ignored, so
-    re-applying a batch changes nothing.
+    Each merge only adds a summary of its own batches; the current table is derived from all
+    summaries. So batches may come in any order and grouping, and merging one again, for instance
+    after a crash, changes nothing.
     """
-    versions = _committed_versions(spark, table)
-    if versions:
-        last = f"{table}/v={versions[-1]}"
-        state = spark.read.parquet(f"{last}/data")
-        hwm = spark.read.parquet(f"{last}/meta").first()["high_water"]
-        new_rows = batches.where(F.col("loaded_at") > F.lit(hwm))
-    else:
-        state, hwm = None, None
-        new_rows = batches
-    marks = new_rows.agg(F.max("loaded_at").alias("high_water"), F.count(F.lit(1)).alias("n_rows"))
-    mark = marks.first()
-    if mark["n_rows"] == 0:
-        return state if state is not None else cleaning.object_merge_state(batches).limit(0)
-    update = cleaning.object_merge_state(new_rows)
-    merged = update if state is None else cleaning.merge_object_states(state, update)
-    target = f"{table}/v={(versions[-1] + 1) if versions else 1}"
-    merged.select(*_STATE_COLUMNS).write.mode("overwrite").parquet(f"{target}/data")
-    marks.select("high_water").write.mode("overwrite").parquet(f"{target}/meta")
-    return spark.read.parquet(f"{target}/data")
+    cleaning.delivery_summaries(batches).write.parquet(f"{table}/merge={uuid.uuid4().hex}")
+    return cleaning.current_from_summaries(spark.read.parquet(table).drop("merge")).select(*_STATE_COLUMNS)
 
 
 def current_catalog(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

@@ -17,10 +17,9 @@ FAMILIES = ("E", "S", "A")
 def photo_z_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-filter least-squares redshift lines fitted on train rows and scored on test rows."""
     p = features.prepare(catalog(spark, root))
-    result = models.linear_per_filter(p.labelled)
-    if out:
-        result.write.mode("overwrite").parquet(f"{out}/coefficients")
-    return result
+    out = out or fresh_dir(spark, "photo_z_lines")
+    models.linear_per_filter(p.labelled).write.mode("overwrite").parquet(f"{out}/coefficients")
+    return spark.read.parquet(f"{out}/coefficients")
 
 
 def photo_z_forest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -54,6 +53,10 @@ def morphology_svm(spark: SparkSession, root: str, out: str | None = None) -> Da
     patches.write.mode("overwrite").parquet(f"{out}/patches")
     patches = spark.read.parquet(f"{out}/patches")
     prep, svm, pred = models.svm_on_pca(lab, patches)
+    # Images that can't be decoded get the most common training family.
+    train, test = lab.where("split = 'train'"), lab.where("split = 'test'").select("asset_id", "family")
+    common = train.groupBy("family").count().orderBy(F.desc("count"), "family").first()["family"]
+    pred = test.join(pred.select("asset_id", "predicted"), "asset_id", "left").fillna(common, ["predicted"])
     prep.write().overwrite().save(f"{out}/projection")
     svm.write().overwrite().save(f"{out}/classifier")
     pred.write.mode("overwrite").parquet(f"{out}/predictions")

@@ -48,7 +48,6 @@ def work_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
     path = tempfile.mkdtemp(prefix="starsieve-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

@@ -6,7 +6,11 @@ mistyped column fails before any row is processed, and float NaN becomes null on
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions.columns import with_nan_as_null
@@ -61,21 +65,26 @@ def check_schema(actual: T.StructType, declared: T.StructType) -> None:
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read files with a declared schema after checking the stored schema against it.
 
-    For self-describing formats (Parquet, ORC) the footer schema is compared first, so a missing
-    or mistyped column raises instead of silently reading nulls.
+    The footer of every Parquet or ORC file is compared first, several at a time, so that a missing
+    or mistyped column in any file raises instead of silently reading nulls. CSV columns are matched
+    by the header; the load time may be absent and is null then, and a value of another type raises.
     """
     if fmt in ("parquet", "orc"):
-        check_schema(spark.read.format(fmt).load(path).schema, schema)
+        found = spark.read.format(fmt).load(path)
+        check_schema(found.schema, schema)
+        files = found.inputFiles()
+        if len(files) > 1:
+            with ThreadPoolExecutor(16) as pool:
+                for stored in pool.map(lambda f: spark.read.format(fmt).load(unquote(f)).schema, files):
+                    check_schema(stored, schema)
         return spark.read.format(fmt).schema(schema).load(path)
     if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("nanValue", "NaN")
-            .option("nullValue", "NA")
-            .csv(path)
-        )
+        text = spark.read.option("header", True).option("enforceSchema", False).option("nullValue", "NA").csv(path)
+        missing = [f.name for f in schema.fields if f.name not in text.columns and f.name != "loaded_at"]
+        if missing:
+            raise SchemaMismatch("; ".join(f"missing column {c}" for c in missing))
+        value = lambda f: F.col(f.name) if f.name in text.columns else F.lit(None)
+        return text.select(*[value(f).cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.format(fmt).schema(schema).load(path)
 
 

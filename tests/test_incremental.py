@@ -31,6 +31,16 @@ def test_upsert_grouping_and_replay(spark, sf0001):
     assert once.agg(F.sum("n_deliveries")).first()[0] == raw.count()
 
 
+def test_upsert_in_any_order(spark, sf0001):
+    raw = catalog.catalog_as_stored(spark, sf0001)
+    once = jobs.upsert_batches(spark, tempfile.mkdtemp(prefix="upsert-c-"), raw)
+    table = tempfile.mkdtemp(prefix="upsert-d-")
+    odd = F.pmod(F.xxhash64("loaded_at"), F.lit(2)) == 1
+    jobs.upsert_batches(spark, table, raw.where(odd))
+    mixed = jobs.upsert_batches(spark, table, raw.where(~odd))
+    assert_same_rows(_rows(mixed, ["obj_ID"]), _rows(once, ["obj_ID"]), once.columns, ["obj_ID"])
+
+
 def test_catalog_stream_restart(spark, sf0001):
     src = tempfile.mkdtemp(prefix="stream-src-")
     out = tempfile.mkdtemp(prefix="stream-out-")
