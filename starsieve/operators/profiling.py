@@ -166,6 +166,16 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     )
 
 
+def quantiles(df: DataFrame, probs=(0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99), cols: list[str] | None = None) -> DataFrame:
+    """Exact quantiles with linear interpolation: column_name, p, n, value; columns without values are absent."""
+    cols = cols or numeric_columns(df)
+    values = long_values(as_double(df, cols), cols)
+    sizes = values.where("value is not null").groupBy("column_name").agg(F.count("*").alias("n"))
+    found = exact_quantiles(values, ["column_name"], probs)
+    rows = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col("q")[k].alias("value")) for k, p in enumerate(probs)])
+    return sizes.join(found, "column_name").select("column_name", "n", F.inline(rows)).select("column_name", "p", "n", "value")
+
+
 def skew_band(s: Column) -> Column:
     a = F.abs(s)
     return F.when(a < 0.5, "symmetric").when(a <= 1, "moderate").when(a > 1, "high")

@@ -204,6 +204,11 @@ def median_redshift_by_class_approx(spark: SparkSession, root: str, rank_error:
     return profiling.approx_median_by_group(catalog(spark, root), "class", "redshift", rank_error)
 
 
+def quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Seven exact quantiles of every numeric column, however many distinct values it has."""
+    return profiling.quantiles(catalog(spark, root))
+
+
 # --- encoding, features, split, scaling -----------------------------------------------------------
 
 
