@@ -69,8 +69,8 @@ def test_size(share: float, n: int) -> int:
     return int(math.ceil(share * n))
 
 
-def train_test_split(kept: DataFrame, share: float = 0.2, seed: int = 42, key: str = "obj_ID") -> DataFrame:
-    """(key, split) with exactly ceil(share * n) 'test' rows; the key must be unique.
+def with_split(kept: DataFrame, share: float = 0.2, seed: int = 42, key: str = "obj_ID") -> DataFrame:
+    """Add split, with exactly ceil(share * n) 'test' rows; the key must be unique.
 
     Test rows are the ceil(share * n) smallest (hash(seed, key), key) pairs, so membership
     depends only on the keys and the seed, never on partitioning or file order.
@@ -95,10 +95,16 @@ def train_test_split(kept: DataFrame, share: float = 0.2, seed: int = 42, key: s
         .where(F.col("_rn") == F.col("_need"))
         .select(F.col("_h").alias("_th"), F.col("_k").alias("_tk"))
     )
-    is_test = (F.col("_h") < F.col("_th")) | ((F.col("_h") == F.col("_th")) & (F.col("_k") <= F.col("_tk")))
-    return hashed.join(F.broadcast(threshold), how="left").select(
-        F.col("_k").alias(key), F.when(F.coalesce(is_test, F.lit(False)), "test").otherwise("train").alias("split")
-    )
+    # threshold holds at most one row, so every row is split where it is.
+    h = split_hash(F.col(key), seed)
+    is_test = (h < F.col("_th")) | ((h == F.col("_th")) & (F.col(key) <= F.col("_tk")))
+    split = F.when(F.coalesce(is_test, F.lit(False)), "test").otherwise("train")
+    return kept.join(F.broadcast(threshold), how="left").withColumn("split", split).drop("_th", "_tk")
+
+
+def train_test_split(kept: DataFrame, share: float = 0.2, seed: int = 42, key: str = "obj_ID") -> DataFrame:
+    """(key, split) of :func:`with_split`."""
+    return with_split(kept.select(key), share, seed, key)
 
 
 def split_report(splits: DataFrame) -> DataFrame:
@@ -193,7 +199,6 @@ class PreparedSplits:
     """Everything a model needs: the kept rows with their split, fitted scaler and scaled rows."""
 
     kept: DataFrame
-    splits: DataFrame
     labelled: DataFrame
     scaler: ScalerStats
     scaled: DataFrame
@@ -202,8 +207,7 @@ class PreparedSplits:
 def prepare(catalog: DataFrame, share: float = 0.2, seed: int = 42) -> PreparedSplits:
     """Kept objects, split, scaler fitted on train only, and scaled rows (lazy)."""
     kept = kept_objects(catalog)
-    splits = train_test_split(kept, share, seed)
-    labelled = kept.join(splits, "obj_ID")
+    labelled = with_split(kept, share, seed)
     scaler = scaler_fit(labelled.where(F.col("split") == "train"))
     scaled = scaler_transform(labelled, scaler, ["obj_ID", "split", TARGET]).select("obj_ID", "split", *FEATURES, TARGET)
-    return PreparedSplits(kept, splits, labelled, scaler, scaled)
+    return PreparedSplits(kept, labelled, scaler, scaled)

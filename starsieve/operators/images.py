@@ -3,8 +3,8 @@
 Every image is decoded and processed by a NumPy kernel inside ``mapInArrow`` on the executor that
 holds it, so pixels never cross a shuffle. Only small per-image results (statistics, regions,
 windows) are aggregated by Spark. When several usable files claim one asset ID, the latest
-(modificationTime, path) wins; the few losing paths are removed with an anti-join, which AQE
-turns into a broadcast when that list is small.
+(modificationTime, path) wins. Shared IDs are found from the paths alone, and only the files that
+share one are decoded beforehand to see which of them can win.
 """
 
 from __future__ import annotations
@@ -21,11 +21,19 @@ from starsieve.functions import pixels
 from starsieve.functions import png
 from starsieve.functions.columns import asset_id_from_path, has_png_signature
 from starsieve.functions.ranking import with_global_position
-from starsieve.session import ship_package
+from starsieve.session import ship_package, work_dir
 
 FILE_COLUMNS = ["path", "modificationTime", "length", "content"]
 
 
+# Output of a kernel is handed on once it holds about this many bytes, whatever the batch size.
+PIECE_BYTES = 32 << 20
+
+
+def _n_bytes(value) -> int:
+    return getattr(value, "nbytes", None) or (len(value) if isinstance(value, bytes) else 64)
+
+
 def _kernel(fn: Callable[[dict], list[dict]], out_schema: T.StructType, passthrough: tuple[str, ...] = ()):
     """Wrap a per-file function into a mapInArrow function.
 
@@ -38,27 +46,25 @@ def _kernel(fn: Callable[[dict], list[dict]], out_schema: T.StructType, passthro
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow_schema = to_arrow_schema(out_schema)
+
+        def piece(cols: dict, out: dict, take: list[int]) -> pa.RecordBatch:
+            idx = pa.array(take, type=pa.int64())
+            arrays = [cols[f.name].take(idx) if f.name in passthrough else pa.array(out[f.name], type=f.type) for f in arrow_schema]
+            return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
         for batch in batches:
             cols = {name: batch.column(name) for name in batch.schema.names}
-            contents = cols["content"].to_pylist() if "content" in cols else [None] * batch.num_rows
-            paths = cols["path"].to_pylist()
-            asset = cols["asset_id"].to_pylist() if "asset_id" in cols else [None] * batch.num_rows
-            out = {n: [] for n in names if n not in passthrough}
-            take = []
+            out, take, held = {n: [] for n in names if n not in passthrough}, [], 0
             for k in range(batch.num_rows):
-                rows = fn({"path": paths[k], "content": contents[k], "asset_id": asset[k]})
-                for row in rows:
+                for row in fn({name: cols[name][k].as_py() for name in ("path", "content", "asset_id") if name in cols}):
                     take.append(k)
                     for n in out:
                         out[n].append(row.get(n))
-            idx = pa.array(take, type=pa.int64())
-            arrays = []
-            for field in arrow_schema:
-                if field.name in passthrough:
-                    arrays.append(cols[field.name].take(idx))
-                else:
-                    arrays.append(pa.array(out[field.name], type=field.type))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                        held += _n_bytes(row.get(n))
+                if held >= PIECE_BYTES:
+                    yield piece(cols, out, take)
+                    out, take, held = {n: [] for n in out}, [], 0
+            yield piece(cols, out, take)
 
     return run
 
@@ -113,35 +119,53 @@ def losing_paths(probed: DataFrame) -> DataFrame:
     return usable.join(winners.where(F.col("_n") > 1), "asset_id").where(F.col("path") != F.col("_winner")).select("path")
 
 
-def usable_files(files: DataFrame, probed: DataFrame | None = None) -> DataFrame:
+# A list of at most this many IDs or paths is broadcast; a longer one is joined by a shuffle.
+BROADCAST_ROWS = 500_000
+
+
+def _listed(files: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
+    """Join files with a stored list of keys; the files stay where they are if the list is short."""
+    return files.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, key, how)
+
+
+def of_assets(files: DataFrame, assets: DataFrame) -> DataFrame:
+    """The files of the asset IDs in a stored table."""
+    return _listed(named(files), assets.select("asset_id").distinct(), "asset_id", "left_semi").select(*FILE_COLUMNS)
+
+
+def usable_files(files: DataFrame) -> DataFrame:
     """Well-named files minus those losing their asset ID (undecodable files are dropped later)."""
-    probed = probed if probed is not None else probe_files(files)
-    return named(files).where(F.col("asset_id").isNotNull()).join(losing_paths(probed), "path", "left_anti")
+    work_dir(files.sparkSession)
+    mine = named(files).where(F.col("asset_id").isNotNull())
+    shared = mine.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("asset_id").checkpoint()
+    if shared.isEmpty():
+        return mine
+    rivals = probe_files(_listed(mine, shared, "asset_id", "left_semi").select(*FILE_COLUMNS)).checkpoint()
+    return _listed(mine, losing_paths(rivals).checkpoint(), "path", "left_anti")
 
 
 def file_audit(files: DataFrame) -> DataFrame:
-    """Status per file (empty, not_png, corrupt, misnamed, duplicate, ok), counted with bytes."""
-    probed = probe_files(files)
-    # Content digests of well-named decodable files; the first path of each digest is the original.
-    digests = (
-        named(files)
-        .where(F.col("asset_id").isNotNull())
-        .select("path", F.sha2("content", 256).alias("_digest"))
-        .join(probed.where(F.col("status") == png.OK).select("path"), "path", "left_semi")
+    """Status per file (empty, not_png, corrupt, misnamed, duplicate, ok), counted with bytes.
+
+    Of the well-named decodable files with the same bytes, the first path is the original.
+    """
+    schema = T.StructType(
+        [T.StructField("path", T.StringType()), T.StructField("length", T.LongType()), T.StructField("digest", T.BinaryType())]
+        + PROBE_SCHEMA.fields[1:2]
     )
-    first = digests.groupBy("_digest").agg(F.min("path").alias("_first"))
-    dupes = digests.join(first, "_digest").where(F.col("path") > F.col("_first")).select("path", F.lit(True).alias("_dup"))
-    status = (
-        F.when(F.col("status") != png.OK, F.col("status"))
-        .when(F.col("asset_id").isNull(), F.lit("misnamed"))
-        .when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate"))
-        .otherwise(F.lit("ok"))
+    hashed = files.select("path", "length", "content", F.unhex(F.sha2("content", 256)).alias("digest"))
+    probed = named(map_files(hashed, _probe, schema, ("path", "length", "digest")))
+    status = F.when((F.col("status") == png.OK) & F.col("asset_id").isNull(), F.lit("misnamed")).otherwise(F.col("status"))
+    same = probed.groupBy(status.alias("status"), F.when(status == png.OK, F.col("digest")).alias("digest")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"), F.min_by("length", "path").alias("first")
     )
-    return (
-        probed.join(dupes, "path", "left")
-        .groupBy(status.alias("status"))
-        .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").cast("bigint").alias("n_bytes"))
+    good = F.col("status") == png.OK
+    counts = F.array(
+        F.struct(F.col("status"), F.when(good, F.lit(1)).otherwise(F.col("n")).alias("n"), F.when(good, F.col("first")).otherwise(F.col("bytes")).alias("bytes")),
+        F.struct(F.lit("duplicate").alias("status"), F.when(good, F.col("n") - 1).otherwise(0).alias("n"), (F.col("bytes") - F.col("first")).alias("bytes")),
     )
+    rows = same.select(F.inline(counts)).where("n > 0")
+    return rows.groupBy("status").agg(F.sum("n").cast("bigint").alias("n_files"), F.sum("bytes").cast("bigint").alias("n_bytes"))
 
 
 def skipped_files(files: DataFrame) -> DataFrame:

@@ -450,8 +450,8 @@ def box_stats(df: DataFrame, cols=("u", "g", "r", "i", "z", "redshift")) -> Data
 def kernel_density(values: DataFrame, key: str, points: int = 100) -> DataFrame:
     """Gaussian KDE per key at ``points`` evenly spaced points from min to max.
 
-    Bandwidth h = sample std * n^(-1/5). All points are evaluated inside one grouped aggregation
-    (one sum per point), so rows are never multiplied by the number of points.
+    Bandwidth h = sample std * n^(-1/5). The points are summed 20 at a time, which keeps the
+    aggregation narrow enough for generated code; partial sums are formed before the shuffle.
     """
     stats = values.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
@@ -464,25 +464,17 @@ def kernel_density(values: DataFrame, key: str, points: int = 100) -> DataFrame:
     stats = stats.join(med, key).withColumn("_h", F.col("_sd") * F.pow(F.col("n").cast("double"), -0.2))
     step = (F.col("max") - F.col("min")) / (points - 1)
     joined = values.join(F.broadcast(stats.select(key, "min", "max", "_h")), key)
-    sums = [
-        F.sum(F.exp(-F.pow((F.col("min") + F.lit(p) * step - F.col("value")) / F.col("_h"), 2) / 2)).alias(f"d{p}")
-        for p in range(points)
-    ]
-    dens = joined.where(F.col("_h") > 0).groupBy(key).agg(*sums)
-    full = stats.join(dens, key, "left")
+    width = min(points, 20)
+    blocks = joined.where(F.col("_h") > 0).withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(points - 1), F.lit(width))))
+    at = lambda p: F.col("min") + p * step
+    sums = [F.sum(F.exp(-F.pow((at(F.col("_first") + p) - F.col("value")) / F.col("_h"), 2) / 2)).alias(f"d{p}") for p in range(width)]
     norm = F.col("n") * F.col("_h") * F.lit(2.5066282746310002)  # n * h * sqrt(2 pi)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(p).alias("point"),
-                (F.col("min") + F.lit(p) * step).alias("t"),
-                F.when(F.col("_h") > 0, F.col(f"d{p}") / norm).alias("density"),
-            )
-            for p in range(points)
-        ]
-    )
-    return full.select(key, "mean", "median", "min", "max", F.inline(rows)).select(
-        key, "point", "t", "density", "mean", "median", "min", "max"
+    found = blocks.groupBy(key, "_first").agg(*sums)
+    found = found.select(key, F.posexplode(F.array(*[f"d{p}" for p in range(width)])).alias("_p", "_sum"), "_first")
+    found = found.select(key, (F.col("_first") + F.col("_p")).alias("point"), "_sum")
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return grid.join(found, [key, "point"], "left").select(
+        key, "point", at(F.col("point")).alias("t"), (F.col("_sum") / norm).alias("density"), "mean", "median", "min", "max"
     )
 
 
@@ -498,24 +490,46 @@ def _pair_corr(a: str, b: str) -> list[Column]:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pairwise-complete Pearson correlation for every ordered pair, from one aggregation.
+    """Pairwise-complete Pearson correlation for every ordered pair.
 
-    Only one triangle (with the diagonal) is aggregated; the mirror pairs reuse it. A pair with
-    fewer than two complete rows, or a constant side, gives null instead of failing.
+    Rows are grouped by which of their columns are null. A group is complete in all columns that it
+    has, so its sums and products, taken around the columns' means, serve every pair of them. A pair
+    with fewer than two complete rows gives null, and so does one with a side that is constant or
+    varies by less than a millionth of its distance from the column's mean.
     """
-    exprs, rows = [], []
-    pairs = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            corr, n = _pair_corr(a, b)
-            exprs += [corr.alias(f"c_{i}_{j}"), n.alias(f"n_{i}_{j}")]
-            pairs[(i, j)] = pairs[(j, i)] = (f"c_{i}_{j}", f"n_{i}_{j}")
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            c, n = pairs[(i, j)]
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(c).alias("corr"), F.col(n).cast("bigint").alias("n_pairs")))
-    return df.select(*[F.col(c).cast("double") for c in cols]).agg(*exprs).select(F.inline(F.array(*rows)))
+    data = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    known = range(len(cols))
+    means = data.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in known])
+    # means holds exactly one row.
+    near = data.crossJoin(F.broadcast(means)).select(
+        F.array(*[F.col(f"x{i}").isNotNull() for i in known]).cast("string").alias("pattern"),
+        *[F.coalesce(F.col(f"x{i}") - F.col(f"m{i}"), F.lit(0.0)).alias(f"x{i}") for i in known],
+        *[F.col(f"x{i}").isNotNull().alias(f"has{i}") for i in known],
+    )
+    pairs = [(i, j) for i in known for j in known if i <= j]
+    sums = near.groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.first(f"has{i}").alias(f"has{i}") for i in known],
+        *[F.sum(f"x{i}").alias(f"s{i}") for i in known],
+        *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i, j in pairs],
+    )
+    part = lambda i, j: F.when(
+        F.col(f"has{i}") & F.col(f"has{j}"),
+        F.struct(
+            F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), "n", F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
+            F.col(f"p{i}_{i}").alias("aa"), F.col(f"p{j}_{j}").alias("bb"), F.col(f"p{min(i, j)}_{max(i, j)}").alias("ab"),
+        ),
+    )
+    every = [(i, j) for i in known for j in known]
+    total = sums.select(F.inline(F.filter(F.array(*[part(i, j) for i, j in every]), lambda x: x.isNotNull())))
+    total = total.groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "aa", "bb", "ab")])
+    spread = lambda s, ss: F.expr(f"{ss} - {s} * {s} / n")
+    varies = (spread("sa", "aa") > F.col("aa") * 1e-12) & (spread("sb", "bb") > F.col("bb") * 1e-12)
+    corr = (F.col("ab") - F.col("sa") * F.col("sb") / F.col("n")) / F.sqrt(spread("sa", "aa") * spread("sb", "bb"))
+    names = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i, j in every], "col_a string, col_b string")
+    return names.join(total, ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", F.when((F.col("n") >= 2) & varies, corr).alias("corr"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pairs")
+    )
 
 
 def target_correlations(df: DataFrame, cols: list[str], target: str = "redshift") -> DataFrame:

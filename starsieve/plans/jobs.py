@@ -44,8 +44,7 @@ def prepare_splits(spark: SparkSession, root: str, out: str | None = None, share
     write(cleaning.sentinel_report(current), f"{out}/sentinel_report")
     # Materialise the kept set once: the split, the scaler and the outputs all read it.
     kept = write(features.kept_objects(cat).drop("loaded_at"), f"{out}/kept_objects")
-    splits = features.train_test_split(kept, share, seed)
-    labelled = write(kept.join(splits, "obj_ID").drop(*[c for c in TECHNICAL_COLUMNS if c != "obj_ID"]), f"{out}/kept", ["split"])
+    labelled = write(features.with_split(kept, share, seed).drop(*[c for c in TECHNICAL_COLUMNS if c != "obj_ID"]), f"{out}/kept", ["split"])
     write(features.mapping_table(spark), f"{out}/class_mapping")
     scaler = features.scaler_fit(labelled.where(F.col("split") == "train"))
     stored = write(scaler.table, f"{out}/scaler")

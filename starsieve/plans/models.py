@@ -40,7 +40,7 @@ def photo_z_forest(spark: SparkSession, root: str, out: str | None = None) -> Da
 def labelled_family_split(spark: SparkSession, root: str, share: float = 0.2, seed: int = 42) -> DataFrame:
     """(asset_id, family, split) for labelled images of the E, S and A families."""
     idx = labelled_index(spark, root).where(F.col("family").isin(*FAMILIES)).select("asset_id", "family").distinct()
-    return idx.join(features.train_test_split(idx, share, seed, key="asset_id"), "asset_id")
+    return features.with_split(idx, share, seed, key="asset_id")
 
 
 def morphology_svm(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def morphology_svm(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or fresh_dir(spark, "morphology_svm")
     labelled_family_split(spark, root).write.mode("overwrite").parquet(f"{out}/labels")
     lab = spark.read.parquet(f"{out}/labels")
-    usable = images.usable_files(image_files(spark, root)).join(lab.select("asset_id"), "asset_id", "left_semi")
+    usable = images.usable_files(images.of_assets(image_files(spark, root), lab))
     patches = models.crop_patches(usable)
     patches.write.mode("overwrite").parquet(f"{out}/patches")
     patches = spark.read.parquet(f"{out}/patches")

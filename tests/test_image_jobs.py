@@ -83,3 +83,13 @@ def test_intensity_histogram_sums_to_pixels(files):
     sums = {r.asset_id: r.total for r in hist.groupBy("asset_id").agg({"n": "sum"}).withColumnRenamed("sum(n)", "total").collect()}
     assert sums[1] == 144 and sums[3] == 25
     assert hist.where("asset_id = 1").count() == 256
+
+
+def test_image_bytes_stay_out_of_shuffles(spark, files):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = images.decode_images(files)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "Exchange hashpartitioning" not in plan
