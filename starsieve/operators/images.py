@@ -37,7 +37,7 @@ def _n_bytes(value) -> int:
 def _kernel(fn: Callable[[dict], list[dict]], out_schema: T.StructType, passthrough: tuple[str, ...] = ()):
     """Wrap a per-file function into a mapInArrow function.
 
-    ``fn`` receives one file as a dict and returns a list of output rows (dicts). Pass-through
+    ``fn`` receives the other columns of one file as a dict and returns a list of output rows (dicts). Pass-through
     columns are copied from the input row to each of its output rows without conversion.
     """
     names = [f.name for f in out_schema.fields]
@@ -56,7 +56,7 @@ def _kernel(fn: Callable[[dict], list[dict]], out_schema: T.StructType, passthro
             cols = {name: batch.column(name) for name in batch.schema.names}
             out, take, held = {n: [] for n in names if n not in passthrough}, [], 0
             for k in range(batch.num_rows):
-                for row in fn({name: cols[name][k].as_py() for name in ("path", "content", "asset_id") if name in cols}):
+                for row in fn({name: cols[name][k].as_py() for name in cols if name not in passthrough}):
                     take.append(k)
                     for n in out:
                         out[n].append(row.get(n))

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, IndexToString
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import StorageLevel
@@ -71,25 +71,32 @@ def linear_per_filter(labelled: DataFrame, filters=MAGNITUDES, target: str = TAR
     return coef.crossJoin(test_stats).select(F.inline(rows))
 
 
-def forest_regression(scaled: DataFrame, features=FEATURES, target: str = TARGET, seed: int = 42, num_trees: int = 40, max_depth: int = 12):
-    """Random-forest regression of the target on the scaled features; returns (model, predictions).
+def feature_vector(features=FEATURES) -> Column:
+    """Scaled features as a vector; a missing one is 0, the training mean."""
+    return array_to_vector(F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in features]))
 
-    Missing scaled features are set to 0, the training mean. Training uses train rows with a
-    known target; predictions cover every test row.
-    """
-    vec = array_to_vector(F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in features]))
-    data = scaled.withColumn("features_vec", vec)
-    train = data.where((F.col("split") == "train") & F.col(target).isNotNull())
+
+def fit_forest(train: DataFrame, features=FEATURES, target: str = TARGET, seed: int = 42, num_trees: int = 40, max_depth: int = 12):
+    """Random forest on scaled rows with a known target; the same rows give the same trees."""
+    train = train.where(F.col(target).isNotNull()).withColumn("features_vec", feature_vector(features))
     # Trees draw their rows by partition and position, so both follow from the data alone.
     parts = max(8, train.count() // 100_000)
     train = train.repartition(parts, "obj_ID").sortWithinPartitions("obj_ID")
-    rf = RandomForestRegressor(
+    return RandomForestRegressor(
         featuresCol="features_vec", labelCol=target, predictionCol="predicted", numTrees=num_trees, maxDepth=max_depth,
         seed=seed, subsamplingRate=1.0, featureSubsetStrategy="onethird",
-    )
-    model = rf.fit(train)
-    pred = model.transform(data.where(F.col("split") == "test")).select("obj_ID", target, "predicted")
-    return model, pred
+    ).fit(train)
+
+
+def forest_regression(scaled: DataFrame, features=FEATURES, target: str = TARGET, seed: int = 42, num_trees: int = 40, max_depth: int = 12):
+    """Random-forest regression of the target on the scaled features; returns (model, predictions).
+
+    Missing scaled features are set to 0, the training mean. Training uses train rows with a
+    known target; predictions cover every test row.
+    """
+    model = fit_forest(scaled.where("split = 'train'"), features, target, seed, num_trees, max_depth)
+    test = scaled.where("split = 'test'").withColumn("features_vec", feature_vector(features))
+    return model, model.transform(test).select("obj_ID", target, "predicted")
 
 
 def regression_report(pred: DataFrame, train: DataFrame, target: str = TARGET) -> DataFrame:

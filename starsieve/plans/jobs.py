@@ -13,11 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.operators import cleaning, features, images, labels
+from starsieve.operators import cleaning, features, images, labels, matching
 from starsieve.plans.catalog import catalog, catalog_as_stored
 from starsieve.plans.images import asset_map, image_files, morphology_labels
-from starsieve.session import fresh_dir
+from starsieve.session import fresh_dir, table_path
 from starsieve.sources.catalog import CATALOG_COLUMNS, TECHNICAL_COLUMNS
+from starsieve.sources.csv_files import read_csv_files
+from starsieve.sources.tables import read_image_files
 
 
 def write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -77,6 +79,26 @@ def current_catalog(spark: SparkSession, root: str, table: str | None = None) ->
     return upsert_batches(spark, table, catalog_as_stored(spark, root)).select(*_STATE_COLUMNS)
 
 
+# --- delivered CSV files --------------------------------------------------------------------------
+
+
+def csv_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load delivered CSV files into one typed table; write it, and what was set aside with reasons."""
+    out = out or fresh_dir(spark, "csv_catalog")
+    found = read_csv_files(read_image_files(spark, table_path(root, "catalog_csv_files")))
+    write(found.lines_aside, f"{out}/lines_aside")
+    write(found.files_aside, f"{out}/files_aside")
+    return write(found.rows, f"{out}/rows")
+
+
+def galaxy_redshifts(spark: SparkSession, root: str, radius_arcsec: float = 3.0) -> DataFrame:
+    """The redshift of labelled galaxies, from the nearest delivered catalogue row on the sky."""
+    galaxies = labels.unique_labels(morphology_labels(spark, root)).select("dr7objid", "gz2_class", "ra", "dec")
+    rows = csv_catalog(spark, root).select("obj_ID", "path", "line_no", "alpha", "delta", F.col("class").alias("class_text"), "redshift")
+    found = matching.nearest_on_sky(galaxies, rows, "dr7objid", ["obj_ID", "path", "line_no"], radius_arcsec)
+    return found.select("dr7objid", "gz2_class", "obj_ID", "separation_arcsec", "class_text", "redshift")
+
+
 # --- images ---------------------------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.session import fresh_dir, table_path
-from starsieve.streaming import ingest
+from starsieve.streaming import ingest, scoring
 
 
 def catalog_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -27,3 +27,8 @@ def image_index(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def intensity_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return ingest.intensity_totals(spark, table_path(root, "image_files"), out or fresh_dir(spark, "intensity_totals"))
+
+
+def photo_z_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Redshift predictions for objects first delivered in the later half, by a model of the earlier half."""
+    return scoring.train_and_score(spark, table_path(root, "photo_catalog"), out or fresh_dir(spark, "photo_z_scores"))

@@ -40,7 +40,7 @@ def run_to_completion(stream_writer) -> None:
         raise query.exception()
 
 
-def _batch_writer(out: str, split):
+def batch_writer(out: str, split):
     """foreachBatch function writing each output of a batch into <out>/<name>/batch=<id>."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -50,12 +50,15 @@ def _batch_writer(out: str, split):
     return handle
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def exists(spark: SparkSession, path: str) -> bool:
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     from starsieve.operators.cleaning import present
 
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", path).parquet(path)
     return df.select(*present(df, [f.name for f in schema.fields]))
@@ -77,8 +80,8 @@ def catalog_ingest(spark: SparkSession, source: str, out: str, max_files: int |
             "quarantine": tagged.where(F.size("reasons") > 0),
         }
 
-    run_to_completion(stream.writeStream.foreachBatch(_batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint"))
-    good = _read_batches(spark, f"{out}/good", CATALOG_SCHEMA)
+    run_to_completion(stream.writeStream.foreachBatch(batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint"))
+    good = read_batches(spark, f"{out}/good", CATALOG_SCHEMA)
     clean = cleaning.latest_per_key(good, "obj_ID", "loaded_at")
     clean.write.mode("overwrite").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean").select(*[f.name for f in CATALOG_SCHEMA.fields])
@@ -112,9 +115,9 @@ def hourly_counts(spark: SparkSession, source: str, out: str, max_files: int | N
         return {"updates": batch}
 
     run_to_completion(
-        counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint")
+        counts.writeStream.outputMode("update").foreachBatch(batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint")
     )
-    updates = _read_batches(spark, f"{out}/updates", T.StructType(HOURLY_SCHEMA.fields + [T.StructField("batch", T.IntegerType())]))
+    updates = read_batches(spark, f"{out}/updates", T.StructType(HOURLY_SCHEMA.fields + [T.StructField("batch", T.IntegerType())]))
     latest = updates.groupBy("window_start", "class_name").agg(F.max_by(F.struct("n_rows", "n_sentinel"), F.col("batch")).alias("_v"))
     return latest.select("window_start", "class_name", F.col("_v.n_rows").cast("bigint").alias("n_rows"), F.col("_v.n_sentinel").cast("bigint").alias("n_sentinel"))
 
@@ -130,7 +133,7 @@ def image_index(spark: SparkSession, source: str, out: str, max_files: int | Non
     def split(batch: DataFrame) -> dict[str, DataFrame]:
         return {"index": batch}
 
-    run_to_completion(probed.writeStream.foreachBatch(_batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint"))
+    run_to_completion(probed.writeStream.foreachBatch(batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint"))
     idx = spark.read.parquet(f"{out}/index").dropDuplicates(["path"])
     ok = F.col("status") == png.OK
     return idx.select(
@@ -166,7 +169,7 @@ def intensity_totals(spark: SparkSession, source: str, out: str, formula: str =
         return {"totals": batch}
 
     run_to_completion(
-        totals.writeStream.outputMode("complete").foreachBatch(_batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint")
+        totals.writeStream.outputMode("complete").foreachBatch(batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint")
     )
     hist = spark.read.parquet(f"{out}/totals")
     last = hist.agg(F.max_by(F.struct("n_images", "n", "s", "ss"), F.col("batch")).alias("_t")).select("_t.*")
