@@ -123,14 +123,14 @@ def losing_paths(probed: DataFrame) -> DataFrame:
 BROADCAST_ROWS = 500_000
 
 
-def _listed(files: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
+def join_listed(files: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
     """Join files with a stored list of keys; the files stay where they are if the list is short."""
     return files.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, key, how)
 
 
 def of_assets(files: DataFrame, assets: DataFrame) -> DataFrame:
     """The files of the asset IDs in a stored table."""
-    return _listed(named(files), assets.select("asset_id").distinct(), "asset_id", "left_semi").select(*FILE_COLUMNS)
+    return join_listed(named(files), assets.select("asset_id").distinct(), "asset_id", "left_semi").select(*FILE_COLUMNS)
 
 
 def usable_files(files: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ def usable_files(files: DataFrame) -> DataFrame:
     shared = mine.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("asset_id").checkpoint()
     if shared.isEmpty():
         return mine
-    rivals = probe_files(_listed(mine, shared, "asset_id", "left_semi").select(*FILE_COLUMNS)).checkpoint()
-    return _listed(mine, losing_paths(rivals).checkpoint(), "path", "left_anti")
+    rivals = probe_files(join_listed(mine, shared, "asset_id", "left_semi").select(*FILE_COLUMNS)).checkpoint()
+    return join_listed(mine, losing_paths(rivals).checkpoint(), "path", "left_anti")
 
 
 def file_audit(files: DataFrame) -> DataFrame:

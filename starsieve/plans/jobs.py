@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from starsieve.operators import cleaning, features, images, labels, matching
+from starsieve.operators import cleaning, features, images, jpegs, labels, matching
 from starsieve.plans.catalog import catalog, catalog_as_stored
 from starsieve.plans.images import asset_map, image_files, morphology_labels
 from starsieve.session import fresh_dir, table_path
@@ -124,3 +125,30 @@ def labelled_images_job(spark: SparkSession, root: str, out: str | None = None)
     files, mapping, labs = image_files(spark, root), asset_map(spark, root), morphology_labels(spark, root)
     write(labels.join_audit(files, mapping, labs), f"{out}/dropped")
     return write(labels.attach_labels(files, mapping, labs), f"{out}/index")
+
+
+def labelled_crops(spark: SparkSession, folder: str, mapping: DataFrame, labs: DataFrame, out: str | None = None) -> DataFrame:
+    """Object crops with their morphology family from a folder of JPEG files: a classifier's training set.
+
+    Every file is decoded, also those without a label, so that ``files_out`` counts by cause what was left
+    out: empty, not_jpeg, truncated, misnamed, undecodable, superseded or unlabelled. Of the decodable
+    files of one asset ID, the latest (modificationTime, path) is taken.
+    """
+    out = out or fresh_dir(spark, "labelled_crops")
+    listing = write(jpegs.list_jpegs(spark, folder), f"{out}/listing")
+    crops = write(jpegs.crop_files(spark, folder, listing.where("status = 'whole'")), f"{out}/all_crops")
+    decoded = jpegs.labelled(listing, mapping, labs).join(crops.select("place", F.lit(True).alias("decoded")), "place", "left")
+    latest = F.max(F.when(F.col("decoded"), F.struct("modificationTime", "place"))).over(Window.partitionBy("asset_id"))
+    cause = (
+        F.when(F.col("decoded").isNull(), "undecodable")
+        .when(F.struct("modificationTime", "place") != latest, "superseded")
+        .when(F.col("family").isNull(), "unlabelled")
+    )
+    judged = write(decoded.select("place", "objid", "family", cause.alias("status")), f"{out}/judged")
+    left_out = listing.where("status <> 'whole'").select("status").unionAll(judged.where("status is not null").select("status"))
+    empty = spark.createDataFrame([("empty", jpegs.count_empty(spark, folder, listing.count()))], "cause string, n_files long")
+    causes = left_out.groupBy(F.col("status").alias("cause")).agg(F.count(F.lit(1)).alias("n_files"))
+    write(causes.unionAll(empty.where("n_files > 0")), f"{out}/files_out")
+    kept = images.join_listed(crops, judged.where("status is null").select("place", "objid", "family"), "place", "inner")
+    columns = ["asset_id", "objid", "family", "height", "width", *jpegs.MEANS, "has_object", "row_start", "row_end", "col_start", "col_end", "data"]
+    return write(kept.select(*columns), f"{out}/crops")
