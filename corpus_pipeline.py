@@ -29,7 +29,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less the later copies of long passages; those of which nothing is left go."""
-    cut = lines.drop_repeats(docs).where("deleted_lines = 0 or text rlike '\\\\S'")
+    cut = lines.drop_repeats(docs).where("deleted_words = 0 or text rlike '\\\\S'")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

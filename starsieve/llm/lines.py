@@ -1,10 +1,14 @@
-"""Remove long passages that repeat across or within documents, by winnowing over line hashes.
+"""Remove long passages that repeat across or within documents, by winnowing over word hashes.
 
-A line ends at a line break or after a sentence. A gram is the shortest run of lines from a line on
-that holds at least ``gram_words`` words. In every run of lines with ``least_words`` words, the gram
-with the lowest hash is a fingerprint; so two texts that share such a run share a fingerprint.
-For each fingerprint the first place in the corpus (lowest key, then position) is found. At every
-later place the match is extended line by line in both directions, and the whole run is deleted.
+A word is what stands between white space. A window of ``least_words`` words is deleted if the same
+words stand earlier in the corpus (lower key, then position) without overlapping it; line and sentence
+borders play no part.
+
+Each window is known by the lowest hash among its runs of ``gram_words`` words, its mark. Neighbouring
+windows mostly share one, so a text has far fewer marks than words. Equal windows have equal marks, so
+only places of the same mark are compared: first all their windows at once, by one hash of the words
+that they cover. Where these differ between places, as at the ends of a repeated passage, each window
+is compared by its own hash.
 
 Null and empty texts stay as they are. Rows without a key are never changed. Documents with equal
 keys are told apart by nothing, so keys should be unique.
@@ -12,141 +16,159 @@ keys are told apart by nothing, so keys should be unique.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.llm.batches import extended, mix, pieces
 from starsieve.session import ship_package
 
-LINE = re.compile(r"[^\n.!?]*(?:\n|[.!?]+(?:\s+|$|(?=\S)))|[^\n.!?]+")
-
-
-def split_lines(text: str) -> list[str]:
-    """Lines with what ends them; joined they are the text."""
-    return LINE.findall(text)
-
-
-def hashed(lines: list[str]) -> tuple[list[int], list[int]]:
-    """The hash of each line without the white space around it, and its number of words."""
-    bare = [line.strip() for line in lines]
-    return [xxhash.xxh3_64_intdigest(x) >> 1 for x in bare], [x.count(" ") + 1 if x else 0 for x in bare]
-
-
-def fingerprints(hashes: np.ndarray, words: np.ndarray, ends: np.ndarray, gram_words: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First lines and hashes of the chosen grams, over the lines of many texts; ``ends`` is where each line's text ends."""
-    n = len(hashes)
-    if not n:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    line, total = np.arange(n), np.append(0, np.cumsum(words))
-    last, least = np.searchsorted(total, total[:-1] + gram_words), np.searchsorted(total, total[:-1] + least_words)
-    # A gram's hash is that of its lines in their order, whatever stands before: sums of powers, modulo 2**64.
-    base, back = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
-    powers = lambda x: np.append(np.uint64(1), np.cumprod(np.full(n, x, np.uint64)))
-    sums = np.append(np.uint64(0), np.cumsum(mix(hashes.astype(np.uint64)) * powers(base)[:-1]))
-    grams = mix((sums[np.minimum(last, n)] - sums[:-1]) * powers(back)[:-1]) >> np.uint64(1)
-    grams[last > ends] = np.uint64(1 << 63)
-    # The grams within the run of ``least_words`` from a line on start at that line and end no later than the run.
-    start = line[least <= ends]
-    count = np.searchsorted(last, least[start], side="right") - start
-    lowest, chosen, width = line, start.copy(), 1
-    while len(start):
-        # lowest holds the leftmost minimum of ``width`` grams from each line on; two of them cover a window.
-        now = (count >= width) & (count < 2 * width)
-        left, right = lowest[start[now]], lowest[start[now] + count[now] - width]
-        chosen[now] = np.where(grams[right] < grams[left], right, left)
-        if not (count >= 2 * width).any():
-            break
-        other = lowest[np.minimum(line + width, n - 1)]
-        lowest = np.where(grams[other] < grams[lowest], other, lowest)
-        width *= 2
-    chosen = np.unique(chosen)
-    return chosen, grams[chosen].astype(np.int64)
-
-
-def repeated(own: np.ndarray, at: int, other: np.ndarray, there: int, within: bool) -> tuple[int, int]:
-    """The run of equal lines around own[at] and other[there]; within one text, the two don't overlap."""
-    start, stop, first, last = at, at, there, there
-    while stop < len(own) and last < len(other) and own[stop] == other[last] and not (within and last >= start):
-        stop, last = stop + 1, last + 1
-    while start and first and own[start - 1] == other[first - 1] and not (within and last > start - 1):
-        start, first = start - 1, first - 1
-    return start, stop
+BASE = 0x9E3779B97F4A7C15
+BACK = pow(BASE, -1, 1 << 64)
+BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+BLOCK = 1 << 17  # words hashed at a time
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hash of each values[start:stop], whatever stands before: sums of powers, modulo 2**64."""
+    powers = lambda x: np.append(np.uint64(1), np.cumprod(np.full(len(values), x, np.uint64)))
+    sums = np.append(np.uint64(0), np.cumsum(values * powers(BASE)[:-1]))
+    return mix((sums[stops] - sums[starts]) * powers(BACK)[starts])
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, one after the other, and where each text starts, with the end of the last."""
+    column = pc.fill_null(texts, "").cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def word_borders(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of all texts start and stop, and the number of words before each text."""
+    letter = data > 32
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    starts, stops = letter.copy(), letter.copy()
+    starts[1:] &= ~letter[:-1] | border[1:-1]
+    stops[:-1] &= ~letter[1:] | border[1:-1]
+    starts = np.flatnonzero(starts)
+    return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts, and the number of words before each text."""
+    data, offsets = text_bytes(texts)
+    starts, stops, before = word_borders(data, offsets)
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in range(0, len(starts), BLOCK):
+        first, last = starts[k : k + BLOCK], stops[k : k + BLOCK]
+        hashes[k : k + BLOCK] = run_hashes(BYTES[data[first[0] : last[-1]]], first - first[0], last - first[0])
+    return hashes, before
+
+
+def marked(hashes: np.ndarray, before: np.ndarray, gram_words: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with the same mark: first window, number of windows, mark, and hash of all their words."""
+    ends = np.repeat(before[1:], np.diff(before))
+    windows = np.flatnonzero(ends - np.arange(len(hashes)) >= least_words)
+    if not len(windows):
+        return windows, windows, windows, windows
+    start = np.arange(len(hashes) - gram_words + 1)
+    grams = run_hashes(hashes, start, start + gram_words)
+    # lowest holds the leftmost minimum of ``width`` grams from each word on; two of them cover a wider range.
+    lowest, width, count = start, 1, least_words - gram_words + 1
+    while width < count:
+        step = min(width, count - width)
+        left, right = lowest[:-step], lowest[step:]
+        lowest, width = np.where(grams[right] < grams[left], right, left), width + step
+    chosen = lowest[windows]
+    heads = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+    first, number = windows[heads], np.diff(np.append(heads, len(windows)))
+    return first, number, grams[chosen[heads]].view(np.int64), run_hashes(hashes, first, first + number - 1 + least_words).view(np.int64)
+
+
+def without(texts: pa.Array, runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts less their runs of words (start, stop), each with the white space after it, and the number of words deleted."""
+    data, offsets = text_bytes(texts)
+    starts, _, before = word_borders(data, offsets)
+    of, runs = pc.list_parent_indices(runs).to_numpy(), pc.list_flatten(runs)
+    first, last = (runs.field(k).to_numpy() + before[of] for k in (0, 1))
+    change = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, last, -1)
+    gone = np.cumsum(change)[:-1] > 0
+    # Each byte belongs to the last word that starts before it; white space before a text's first word to none.
+    lengths = np.minimum(np.append(starts[1:], len(data)), np.repeat(offsets[1:], np.diff(before))) - starts
+    change = np.zeros(len(data) + 1, np.int8)
+    np.add.at(change, starts[gone], 1)
+    np.add.at(change, (starts + lengths)[gone], -1)
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    places = np.append(0, np.cumsum(kept))[offsets]
+    left = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data[kept])])
+    deleted = np.diff(np.append(0, np.cumsum(gone))[before])
+    return pc.if_else(pc.is_null(texts), None, left.cast(pa.large_string()).cast(pa.string())), deleted
 
 
 def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", gram_words: int = 25, least_words: int = 50) -> DataFrame:
-    """docs with the later copies of repeated passages cut out of the text, plus deleted_lines.
+    """docs with the later copies of repeated passages cut out of the text, plus deleted_words.
 
-    Every passage of at least ``least_words`` words in whole lines that stands earlier in the corpus
-    is deleted; so may be one of at least ``gram_words``.
+    Every passage of at least ``least_words`` words that stands earlier in the corpus is deleted, and
+    nothing else. ``gram_words`` only sets how many places are compared.
     """
     ship_package(docs.sparkSession)
+    docs, schema = extended(docs, "deleted_words int")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            lines = [hashed(split_lines(t)) for t in batch.column("text").to_pylist()]
-            counts = np.array([len(h) for h, _ in lines])
-            hashes = np.fromiter((x for h, _ in lines for x in h), np.int64, counts.sum())
-            words = np.fromiter((x for _, w in lines for x in w), np.int64, counts.sum())
-            starts = np.cumsum(counts) - counts
-            places, marks = fingerprints(hashes, words, np.repeat(starts + counts, counts), gram_words, least_words)
-            cuts = np.searchsorted(places, np.append(starts, len(hashes)))
-            offsets = pa.array(cuts, pa.int32())
-            places -= np.repeat(starts, np.diff(cuts))
-            columns = {
-                "k": batch.column("k"),
-                "lines": pa.array([hashes[a : a + n].tobytes() for a, n in zip(starts, counts, strict=True)], pa.binary()),
-                "marks": pa.ListArray.from_arrays(offsets, pa.array(marks)),
-                "places": pa.ListArray.from_arrays(offsets, pa.array(places, pa.int32())),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+            hashes, before = hashed_words(batch.column("text"))
+            first, number, marks, covered = marked(hashes, before, gram_words, least_words)
+            row = np.searchsorted(before, first, side="right") - 1
+            columns = {"mark": marks, "covered": covered, "k": batch.column("k").to_numpy()[row], "start": (first - before[row]).astype(np.int32), "n": number.astype(np.int32)}
+            yield pa.RecordBatch.from_pydict({name: pa.array(x) for name, x in columns.items()})
+
+    # Whether the place of a row has an earlier one among those with the same values, which it doesn't overlap.
+    def again(*same: str) -> Column:
+        first = F.first(F.struct("k", "start")).over(Window.partitionBy(*same).orderBy("k", "start").rowsBetween(Window.unboundedPreceding, 0))
+        return (F.col("k") > first["k"]) | (F.col("start") >= first["start"] + least_words)
 
     whole = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("k"), F.col(text).alias("text"))
-    scanned = whole.mapInArrow(scan, "k long, lines binary, marks array<long>, places array<int>").checkpoint()
-    marks = scanned.select("k", F.explode(F.arrays_zip("marks", "places")).alias("m")).select("k", F.col("m.marks").alias("mark"), F.col("m.places").alias("place"))
-    first = marks.groupBy("mark").agg(F.min(F.struct("k", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("mark", "first").checkpoint()
-    # One row for each document and earlier document, with the places that they share.
-    later = (
-        marks.join(first, "mark")
-        .where("k > first.k or place > first.place")
-        .groupBy("k", F.col("first.k").alias("other"))
-        .agg(F.collect_set(F.struct(F.col("place"), F.col("first.place").alias("there"))).alias("shared"))
-    )
-    arrays = scanned.select("k", "lines")
-    pairs = later.join(arrays.withColumnsRenamed({"k": "other", "lines": "other_lines"}), "other").join(arrays, "k")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "lines"):
-            keys, runs = [], []
-            for row in batch.to_pylist():
-                own, other = np.frombuffer(row["lines"], np.int64).tolist(), np.frombuffer(row["other_lines"], np.int64).tolist()
-                found, end = [], 0
-                for place, there in sorted((s["place"], s["there"]) for s in row["shared"]):
-                    if place >= end:  # else an earlier match covers it
-                        start, end = repeated(own, place, other, there, row["k"] == row["other"])
-                        found.append({"start": start, "stop": end})
-                keys.append(row["k"])
-                runs.append(found)
-            yield pa.RecordBatch.from_pydict({"k": pa.array(keys, pa.int64()), "runs": pa.array(runs, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})))})
-
-    runs = pairs.mapInArrow(extend, "k long, runs array<struct<start:int, stop:int>>").groupBy("k").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-    docs, schema = extended(docs, "deleted_lines int")
-    joined = docs.join(runs.withColumnsRenamed({"k": "_repeats_of", "runs": "_runs"}), F.col(key).cast("long") == F.col("_repeats_of"), "left").drop("_repeats_of")
+    near = Window.partitionBy("mark")
+    places = whole.mapInArrow(scan, "mark long, covered long, k long, start int, n int")
+    places = places.withColumns({"places": F.count("*").over(near), "differ": F.min("covered").over(near) != F.max("covered").over(near)}).where("places > 1")
+    places = places.withColumn("again", again("mark", "covered")).where("again or differ").select("k", "start", "n", "again").checkpoint()
+
+    # Both joins below take all columns of the same shuffled rows, so that the texts are shuffled once.
+    spread = docs.withColumn("_key", F.col(key).cast("long")).repartition("_key")
+
+    def with_runs(runs: DataFrame) -> DataFrame:
+        listed = runs.groupBy(F.col("k").alias("_k")).agg(F.collect_list(F.struct("start", "stop")).alias("_runs"))
+        return spread.join(listed, F.col("_key") == F.col("_k"), "left").drop("_k")
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, text):
+            batch = batch.filter(pc.is_valid(batch.column("_runs")))
+            hashes, before = hashed_words(batch.column(text))
+            of, runs = pc.list_parent_indices(batch.column("_runs")).to_numpy(), pc.list_flatten(batch.column("_runs"))
+            first, last = (runs.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            number = last - first - least_words + 1
+            row = np.repeat(of, number)
+            start = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number - first, number)
+            window = start + before[row]
+            columns = {"hash": run_hashes(hashes, window, window + least_words).view(np.int64), "k": batch.column("_key").to_numpy(zero_copy_only=False)[row], "start": start.astype(np.int32)}
+            yield pa.RecordBatch.from_pydict({name: pa.array(x) for name, x in columns.items()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
-            texts, deleted = batch.column(text).to_pylist(), []
-            for k, runs in enumerate(batch.column("_runs").to_pylist()):
-                gone = {i for r in runs or () for i in range(r["start"], r["stop"])}
-                if gone:
-                    texts[k] = "".join(line for i, line in enumerate(split_lines(texts[k])) if i not in gone)
-                deleted.append(len(gone))
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "_runs"} | {text: pa.array(texts, pa.string()), "deleted_lines": pa.array(deleted, pa.int32())}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return joined.mapInArrow(cut, schema)
+            texts, deleted = without(batch.column(text), batch.column("_runs"))
+            new = {text: texts, "deleted_words": pa.array(deleted, pa.int32())}
+            yield pa.RecordBatch.from_pydict({n: new[n] if n in new else batch.column(n) for n in schema.names})
+
+    stop = F.col("start") + F.col("n") - 1 + least_words
+    runs = places.select("k", "start", stop.alias("stop"), "again")
+    windows = with_runs(runs.where("not again")).mapInArrow(single, "hash long, k long, start int").withColumn("again", again("hash"))
+    windows = windows.where("again").select("k", "start", (F.col("start") + least_words).alias("stop"))
+    return with_runs(runs.where("again").select("k", "start", "stop").union(windows)).mapInArrow(cut, schema)

@@ -159,6 +159,28 @@ def test_repeated_passages(docs, texts):
     assert lines.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_match_a_plain_search(spark):
+    rng = random.Random(5)
+    new = lambda n: [f"w{rng.random()}" + "." * (rng.random() < 0.1) for _ in range(n)]
+    inside, middle, short = new(52), new(30), new(49)
+    shared = new(15) + middle + new(15)
+    rows = [new(9) + middle + new(40), new(7) + shared + new(3), new(60) + inside + new(5), new(8) + shared + new(20), new(3) + inside + new(30) + short, short + new(9), new(2) + inside]
+    rows += [["la"] * 130, new(20) + inside + new(9) + inside, [*new(5), "ä", *shared[5:58], "\u4e16"]]
+    texts = ["".join(w + rng.choice([" ", "\n", "  "]) for w in words) for words in rows]
+    found = {r["doc_id"]: r for r in lines.drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()}
+    first = {}
+    for i, words in enumerate(rows):
+        gone = set()
+        for k in range(len(words) - 49):
+            j, at = first.setdefault(tuple(words[k : k + 50]), (i, k))
+            if j < i or at + 50 <= k:
+                gone |= set(range(k, k + 50))
+        parts = re.findall(r"\S+\s+", texts[i])
+        assert found[i]["text"] == "".join(p for k, p in enumerate(parts) if k not in gone)
+        assert found[i]["deleted_words"] == len(gone)
+    assert [found[i]["deleted_words"] for i in range(7)] == [0, 0, 0, 60, 52, 0, 52]
+
+
 def test_near_duplicates(spark, docs, texts):
     rng = random.Random(8)
     base = prose(rng, "en", 150).split()
