@@ -181,6 +181,17 @@ def test_repeated_passages_match_a_plain_search(spark):
     assert [found[i]["deleted_words"] for i in range(7)] == [0, 0, 0, 60, 52, 0, 52]
 
 
+def test_passages_around_a_more_common_one(spark):
+    rng = random.Random(6)
+    new = lambda n: [" ".join(f"w{rng.random()}" for _ in range(10)) + ".\n" for _ in range(n)]
+    rows, left = [], {}
+    for i in range(0, 60, 3):
+        before, middle, after, last = new(2), new(3), new(2), new(3)
+        rows += [(i, "".join(new(2) + middle + new(2))), (i + 1, "".join(new(3) + before + middle + after)), (i + 2, "".join(before + middle + after + last))]
+        left |= {i: rows[-3][1], i + 1: rows[-2][1], i + 2: "".join(last)}
+    assert {r["doc_id"]: r["text"] for r in lines.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == left
+
+
 def test_near_duplicates(spark, docs, texts):
     rng = random.Random(8)
     base = prose(rng, "en", 150).split()
