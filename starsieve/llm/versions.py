@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 PARAGRAPH = r"[^\n]{1,160}[^\n.!?]*[.!?]*"
 WIDTH = 8  # cells in each third of the smallest table
-GROUP = 8
 ROUNDS = 20
 
 
@@ -48,15 +47,15 @@ def _cells(items: Column, digest: Callable[[Column], Column], width: Column, cel
     Items are first dealt to groups of cells, so that a cell looks through few of them.
     """
 
-    def third(k: int) -> Column:
+    def third(k: int, size: Column) -> Column:
         placed = F.transform(items, lambda x: F.struct(_place(digest(x), k, width).alias("at"), x.alias("item")))
         held = lambda some, at: F.filter(some, lambda x: x["at"] == at)
-        group = lambda first, some: F.transform(F.sequence(first, F.least(first + GROUP, width) - 1), lambda at: cell(held(some, at), at + width * k))
-        near = lambda placed, first: F.filter(placed, lambda x: (x["at"] >= first) & (x["at"] < first + GROUP))
-        firsts = F.sequence(F.lit(0).cast("long"), width - 1, F.lit(GROUP).cast("long"))
+        group = lambda first, some: F.transform(F.sequence(first, F.least(first + size, width) - 1), lambda at: _let(held(some, at), lambda items: cell(items, at + width * k)))
+        near = lambda placed, first: F.filter(placed, lambda x: (x["at"] >= first) & (x["at"] < first + size))
+        firsts = F.sequence(F.lit(0).cast("long"), width - 1, size)
         return _let(placed, lambda placed: F.flatten(F.transform(firsts, lambda first: _let(near(placed, first), lambda some: group(first, some)))))
 
-    return F.concat(third(0), third(1), third(2))
+    return _let(F.greatest(F.lit(8), F.ceil(F.sqrt(width))).cast("long"), lambda size: F.concat(third(0, size), third(1, size), third(2, size)))
 
 
 def _sum(items: Column, of: Callable[[Column], Column]) -> Column:
@@ -110,8 +109,9 @@ def _subtract(a: Column, b: Column) -> Column:
 def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
     """Shared among all paragraphs, by the tables of two arrays of digests.
 
-    The counts in the smallest tables tell about how many digests differ. Where that is nearly all
-    of them, larger tables would only list both texts, and the estimate stands.
+    The counts in the smallest tables tell about how many digests differ, and so how large the next
+    tables should be. If these don't empty, larger ones follow that have room for all digests of both.
+    That the last of them doesn't empty either is next to impossible; the estimate would stand then.
     """
     total = F.size(a) + F.size(b)
     share = lambda n: _let(n, lambda n: F.when(n.isNotNull(), F.greatest(F.lit(0.0), (total - n) / F.greatest(total + n, F.lit(1)))))
@@ -121,8 +121,8 @@ def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
     def by(difference: Column) -> Column:
         squares = _sum(difference, lambda c: c["n"] * c["n"]) / 3
         estimate = (squares * WIDTH - F.pow(F.size(a) - F.size(b), F.lit(2))) / (WIDTH - 1)
-        tries = lambda differ: [_let((F.ceil(F.greatest(differ, F.lit(8.0)) * x / 3) + 2).cast("long"), more) for x in (2, 4, 10)]
-        larger = lambda differ: F.when(differ < 0.6 * total, share(F.size(F.coalesce(*tries(differ)))))
+        tries = lambda differ: [_let((F.ceil(F.greatest(n, F.lit(8.0)) * x / 3) + 2).cast("long"), more) for n, x in ((F.least(differ, total), 2), (total, 3), (total, 7))]
+        larger = lambda differ: share(F.size(F.coalesce(*tries(differ))))
         smallest = lambda differ: F.when(differ <= 3 * WIDTH, share(F.size(peeled(difference, width))))
         return _let(estimate, lambda differ: F.coalesce(smallest(differ), larger(differ), share(differ)))
 

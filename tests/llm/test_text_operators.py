@@ -61,6 +61,21 @@ def test_version_fingerprints(spark, docs, texts):
     assert versions.compare_with_next(docs.limit(0)).count() == 0
 
 
+def test_likeness_is_exact_for_long_texts(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(150):
+        n = rng.choice([20, 60, 100, 400])
+        same = rng.choice([0, n // 3, 2 * n // 3])
+        a, b = ([rng.getrandbits(63) for _ in range(n)] for _ in range(2))
+        rows.append((a, a[:same] + b[same:], same / (2 * n - same)))
+    width = F.lit(versions.WIDTH).cast("long")
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>, share double")
+    tables = [versions.table(F.col(c), width) for c in ("a", "b")]
+    for r in pairs.select("share", versions.likeness(F.col("a"), F.col("b"), *tables).alias("found")).collect():
+        assert r["found"] == pytest.approx(r["share"])
+
+
 def test_peeling_recovers_what_differs(spark):
     a, b = list(range(100, 140)), list(range(105, 143))
     size = F.lit(16).cast("long")
