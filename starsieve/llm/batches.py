@@ -29,6 +29,19 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21)
             start = stop
 
 
+def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of about ``limit`` bytes of text each: small ones are joined, large ones cut."""
+    held, size = [], 0
+    for piece in pieces(batches, column, limit):
+        held.append(piece)
+        size += piece.column(column).nbytes
+        if size >= limit:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(32))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.llm import bpe, language, lines, near_duplicates, neighbours, packing, toxicity, versions
+from starsieve.llm import alignment, bpe, language, lines, near_duplicates, neighbours, packing, toxicity, versions
 from starsieve.session import table_path
 
 
@@ -66,3 +66,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     rows = spark.read.parquet(table_path(sf_dir, "embeddings"))
     return neighbours.search(rows.where("vec_id % 50 = 0"), rows)
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align_tokens(_documents(spark, sf_dir), _vocabulary(tokenizers, "byte_bpe_50k.json"), _vocabulary(tokenizers, "piece_bpe_32k.model"))
