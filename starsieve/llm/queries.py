@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.llm import alignment, bpe, language, lines, near_duplicates, neighbours, packing, toxicity, versions
+from starsieve.llm import alignment, bpe, language, lines, near_duplicates, neighbours, packing, toxicity, versions, whitening
 from starsieve.session import table_path
 
 
@@ -71,3 +71,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     return alignment.align_tokens(_documents(spark, sf_dir), _vocabulary(tokenizers, "byte_bpe_50k.json"), _vocabulary(tokenizers, "piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the four strongest principal components, whitened."""
+    return whitening.whiten(spark.read.parquet(table_path(sf_dir, "embeddings")))
