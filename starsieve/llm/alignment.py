@@ -45,7 +45,7 @@ class Words:
         self.totals = np.zeros((len(TOTALS), words), np.int64)
         self.groups = [""] * words
         self.good = np.zeros(words, bool)
-        self.pairs: list[np.ndarray] = [np.zeros(0, np.int64)] * words
+        self.pairs: list[np.ndarray] = []  # of many words at a time, in their order
 
 
 class Aligner:
@@ -122,9 +122,8 @@ class Aligner:
         here = slice(first, first + len(words))
         out.totals[:, here] = np.diff(sums[:, at], axis=1)
         out.good[here] = True
-        at, link = at.tolist(), sums[3][at].tolist()
-        out.groups[here] = [";".join(groups[i:j]) for i, j in zip(at, at[1:])]
-        out.pairs[here] = [pairs[i:j] for i, j in zip(link, link[1:])]
+        out.groups[here] = [";".join(groups[i:j]) for i, j in zip(at.tolist(), at[1:].tolist())]
+        out.pairs.append(pairs)
 
     def align(self, words: list[str]) -> Words:
         """The tokens of different words, each starting with a space."""
@@ -147,7 +146,7 @@ def _listed(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
-def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int = 1 << 23) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int = 1 << 22) -> DataFrame:
     """Per row of docs (doc_id, text): its tokens, groups and links, and how usual its links are in all texts.
 
     A pair's count is the number of texts that hold it linked. ``n_best`` counts the links whose pair
