@@ -22,13 +22,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.llm.arrays import mapped, save
 from starsieve.llm.batches import blocks
 from starsieve.session import fresh_dir, ship_package
 
 WORDS = re.compile(r"(?<=\S)(?= )")
+RUN = 1 << 18  # words whose links are sorted together
+FILE_BITS = 10  # counts of pairs are stored by the first id, so many powers of two in a file
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -84,11 +87,11 @@ class Aligner:
 
     def _cuts_b(self, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         pieces = self.second.encode(text[1:], return_type="proto").pieces
-        ids = np.fromiter((p.id for p in pieces), np.int64, len(pieces))
+        ids, ends = np.array([(p.id, p.end) for p in pieces], np.int64).reshape(-1, 2).T
         if b"".join([self.bytes_b[i] for i in ids.tolist()]) != raw:
             return None
         # The model puts the first space there itself, so that its spans start behind it.
-        ends = np.fromiter((p.end for p in pieces), np.int64, len(pieces)) + 1
+        ends = ends + 1
         inside = np.append(ends[1:] == ends[:-1], False) | (self.size_b[ids] == 1)
         ends[inside] = np.cumsum(self.size_b[ids])[inside]
         return ids, ends
@@ -146,7 +149,7 @@ def _listed(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
-def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int = 1 << 22) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int = 1 << 23) -> DataFrame:
     """Per row of docs (doc_id, text): its tokens, groups and links, and how usual its links are in all texts.
 
     A pair's count is the number of texts that hold it linked. ``n_best`` counts the links whose pair
@@ -175,9 +178,9 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int
             # In how many texts of the block each pair is linked.
             start_pairs, held = np.cumsum(n_pairs) - n_pairs, np.zeros(len(pair), np.int64)
             texts = np.repeat(np.arange(len(words)), lengths)
-            for at in range(0, len(every), 1 << 20):
+            for at in range(0, len(every), RUN):
                 # A text is never cut: the run goes on to the end of its last text.
-                low, high = (np.searchsorted(texts, texts[min(x, len(texts) - 1)], side="left") if x < len(texts) else len(texts) for x in (at, at + (1 << 20)))
+                low, high = (np.searchsorted(texts, texts[min(x, len(texts) - 1)], side="left") if x < len(texts) else len(texts) for x in (at, at + (RUN)))
                 some = every[low:high]
                 keys = np.sort(np.repeat(texts[low:high], n_pairs[some]) * max(len(pair), 1) + own[ranges(start_pairs[some], n_pairs[some])])
                 once = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
@@ -191,26 +194,40 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, f"{TEXTS}, {WORD_LISTS}").write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path)
 
-    linked = stored.select("block", F.inline(F.arrays_zip("pair", "documents")))
-    counts = linked.groupBy("pair").agg(F.sum("documents").alias("n"))
-    highest = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
-    counts = counts.select("pair", "n", (F.col("n") == highest).alias("best"))
-
-    def judge(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-        row = {c: texts.column(c).combine_chunks().flatten() for c in texts.column_names if c != "block"}
-        pairs = pairs.sort_by("pair")  # in the order of the block's own list
-        own = row["pairs"].to_numpy()
-        of_word = np.append(0, np.cumsum(row["n_pairs"].to_numpy()))
-        of_text = np.append(0, np.cumsum(row["n_words"].to_numpy()))
-        words = row["words"].to_numpy()
-        out = {}
-        for name, column in (("n_best", "best"), ("count_sum", "n")):
-            value = np.append(0, np.cumsum(pairs.column(column).to_numpy().astype(np.int64)[own]))
-            each = np.append(0, np.cumsum((value[of_word[1:]] - value[of_word[:-1]])[words]))
-            out[name] = each[of_text[1:]] - each[of_text[:-1]]
-        return pa.table({"doc_id": row["doc_id"], **{c: row[c] for c in TOTALS}, **out, "groups_sha256": row["digest"]})
+    counts = stored.select(F.inline(F.arrays_zip("pair", "documents"))).groupBy("pair").agg(F.sum("documents").alias("n"))
+
+    def keep(group: pa.Table) -> pa.Table:
+        group = group.sort_by("pair")
+        pair, n = group.column("pair").to_numpy(), group.column("n").to_numpy()
+        firsts, at = np.unique(pair >> 32, return_inverse=True)
+        highest = np.zeros(len(firsts), np.int64)
+        np.maximum.at(highest, at, n)
+        save(f"{path}-counts", str(group.column("file")[0]), {"key": pair, "n": n, "best": (n == highest[at]).astype(np.int64)})
+        return group.select(["file"]).slice(0, 1)
+
+    counts.withColumn("file", F.shiftright("pair", 32 + FILE_BITS)).groupBy("file").applyInArrow(keep, "file long").count()
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = {c: batch.column(c).slice(k, 1).flatten() for c in batch.schema.names if c != "block"}
+                pair = row["pair"].to_numpy()
+                file = pair >> 32 + FILE_BITS
+                values = np.zeros((2, len(pair)), np.int64)
+                for f in np.unique(file).tolist():
+                    low, high = np.searchsorted(file, [f, f + 1])
+                    own = mapped(f"{path}-counts", str(f))
+                    at = np.searchsorted(own["key"], pair[low:high])
+                    values[:, low:high] = own["best"][at], own["n"][at]
+                of_word = np.append(0, np.cumsum(row["n_pairs"].to_numpy()))
+                of_text = np.append(0, np.cumsum(row["n_words"].to_numpy()))
+                words, own = row["words"].to_numpy(), row["pairs"].to_numpy()
+                out = {}
+                for name, value in zip(("n_best", "count_sum"), values, strict=True):
+                    value = np.append(0, np.cumsum(value[own]))
+                    each = np.append(0, np.cumsum((value[of_word[1:]] - value[of_word[:-1]])[words]))
+                    out[name] = each[of_text[1:]] - each[of_text[:-1]]
+                yield pa.RecordBatch.from_pydict({"doc_id": row["doc_id"], **{c: row[c] for c in TOTALS}, **out, "groups_sha256": row["digest"]})
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    texts = stored.drop("pair", "documents")
-    valued = linked.select(F.col("block").alias("held_by"), "pair").join(counts, "pair")
-    return texts.groupBy("block").cogroup(valued.groupBy("held_by")).applyInArrow(judge, schema)
+    return stored.drop("documents").mapInArrow(judge, schema)
