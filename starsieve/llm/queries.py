@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.llm import alignment, bpe, language, lines, near_duplicates, neighbours, packing, toxicity, versions, whitening
+from starsieve.llm import alignment, bigrams, bpe, language, lines, near_duplicates, neighbours, packing, toxicity, versions, whitening
 from starsieve.session import table_path
 
 
@@ -76,3 +76,11 @@ def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = No
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding on the four strongest principal components, whitened."""
     return whitening.whiten(spark.read.parquet(table_path(sf_dir, "embeddings")))
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is to a language model that learned from four fifths of them."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = bigrams.fit(docs.where(~held_out))
+    return bigrams.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
