@@ -188,7 +188,7 @@ def fit(docs: DataFrame, text: str = "text", file_bytes: int = 1 << 24, block: i
     docs = docs.select(F.col(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     pair_files = size // file_bytes + 1
-    word_files = pair_files // 16 + 1
+    word_files = pair_files // 2 + 1
     dealt = "part long, keys binary, counts binary"
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
