@@ -1,118 +1,85 @@
-"""Exact linear-interpolation quantiles by iterative range refinement.
+"""Exact linear-interpolation quantiles from mergeable sketches and one exact count.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, which does not
-survive a high-cardinality column at scale. Here each wanted rank is found by repeated bucket
-counting instead: every round splits the current value range of each target rank into equal-width
-buckets, counts rows per bucket with one partially-aggregated shuffle (at most BUCKETS rows per
-target), keeps the bucket that holds the rank and narrows the range to that bucket's actual
-minimum and maximum. A range whose minimum equals its maximum is the answer. Memory per task is
-bounded by the bucket count, a hot key is pre-aggregated map-side, and only the chosen bucket of
-each target (a handful of rows) reaches the driver between rounds.
+survive a high-cardinality column at scale. Here a first scan builds a KLL sketch per group, which
+brackets each wanted rank between two values. A second scan counts the rows below the brackets and
+the different values inside them, combined before the shuffle, and so finds the ranks exactly. Where
+a bracket of a very large group would still hold too many values, a scan in between sketches the
+bracket itself. No scan keeps a copy of the values, and infinite values are values like any other.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-BUCKETS = 65536
+from starsieve.session import fresh_dir
 
+SKETCH = 4096
+STEPS = 1024  # ranks at which a sketch is read
+# How far a rank may be off by the sketch, in steps: three times its error of 0.1 % (at 99 % confidence).
+SLACK = 3.1
+BRACKET = (2 * SLACK + 2) / STEPS
+LIMIT = 4_000_000  # values in a bracket that are counted one by one
+FEW = 100_000  # brackets that are sent to every task
 
-def exact_quantiles(long: DataFrame, keys: list[str], probs, value: str = "value", max_rounds: int = 64) -> DataFrame:
-    """(keys..., q) where q is an array of the linear-interpolation quantiles at ``probs``.
 
-    ``long`` holds one row per non-missing value. Quantile p sits at position (n - 1)p of the
-    ascending values; groups without values are absent.
-    """
-    spark = long.sparkSession
-    probs = list(probs)
-    data = long.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # Every round rescans the values: keep them cached (recomputed from lineage if an executor is lost).
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _refine(spark, data, long, keys, probs, max_rounds)
-    finally:
-        data.unpersist()
+def _stored(df: DataFrame) -> DataFrame:
+    path = fresh_dir(df.sparkSession, "quantile-brackets")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def _refine(spark, data: DataFrame, long: DataFrame, keys: list[str], probs: list[float], max_rounds: int) -> DataFrame:
-    stats = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).collect()
-    # Targets: the 0-based ranks each quantile interpolates between, per group.
-    targets = {}
-    plan = []
-    for s in stats:
-        key = tuple(s[k] for k in keys)
-        n = s["_n"]
-        wanted = []
-        for p in probs:
-            pos = (n - 1) * p
-            k0 = int(math.floor(pos))
-            k1 = min(k0 + 1, n - 1)
-            wanted.append((k0, k1, pos - k0))
-            for r in (k0, k1):
-                targets.setdefault((key, r), {"lo": s["_lo"], "hi": s["_hi"], "below": 0})
-        plan.append((key, wanted))
-    resolved = {t: st["lo"] for t, st in targets.items() if st["lo"] == st["hi"]}
-    open_ = {t: st for t, st in targets.items() if t not in resolved}
-    key_types = [long.schema[k].dataType for k in keys]
-    interval_schema = T.StructType(
-        [T.StructField(k, dt) for k, dt in zip(keys, key_types)]
-        + [T.StructField("_i", T.LongType()), T.StructField("_tlo", T.DoubleType()), T.StructField("_thi", T.DoubleType())]
-    )
-    target_schema = "_t long, _i long, _rank long, _below long"
-    for _ in range(max_rounds):
-        if not open_:
-            break
-        ids = list(open_)
-        # Target ranks of one group that share a value range share one bucket count.
-        intervals: dict[tuple, int] = {}
-        for t in ids:
-            intervals.setdefault((t[0], open_[t]["lo"], open_[t]["hi"]), len(intervals))
-        irows = [(*key, i, lo, hi) for (key, lo, hi), i in intervals.items()]
-        trows = [(j, intervals[(t[0], open_[t]["lo"], open_[t]["hi"])], t[1], open_[t]["below"]) for j, t in enumerate(ids)]
-        # Both tables hold one row per unresolved range or rank: small, broadcast to the scan.
-        idf = spark.createDataFrame(irows, interval_schema)
-        tdf = spark.createDataFrame(trows, target_schema)
-        in_range = (F.col("_v") >= F.col("_tlo")) & (F.col("_v") <= F.col("_thi"))
-        if keys:
-            joined = data.join(F.broadcast(idf), [data[k].eqNullSafe(idf[k]) for k in keys]).where(in_range)
-        else:
-            joined = data.crossJoin(F.broadcast(idf)).where(in_range)
-        bucket = F.least(F.lit(BUCKETS - 1), F.floor(F.lit(float(BUCKETS)) * (F.col("_v") - F.col("_tlo")) / (F.col("_thi") - F.col("_tlo"))))
-        counts = joined.groupBy("_i", bucket.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
-        )
-        w = Window.partitionBy("_i").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        cum = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-        chosen = (
-            cum.join(F.broadcast(tdf), "_i")
-            .where((F.col("_below") + F.col("_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_below") + F.col("_before") + F.col("_c")))
-            .select("_t", "_before", "_bmin", "_bmax")
-            .collect()
+def _bracket(first: Column, last: Column, n: Column) -> list[Column]:
+    """Values of the sketch ``_s`` of n values that enclose the ranks first to last (from 0)."""
+    grid = F.kll_sketch_get_quantile_double("_s", F.array(*[F.lit(k / STEPS) for k in range(STEPS + 1)]))
+    low = F.greatest(F.lit(0), F.floor(first * STEPS / n - SLACK))
+    high = F.least(F.lit(STEPS), F.ceil((last + 1) * STEPS / n + SLACK))
+    return [F.get(grid, low.cast("int")).alias("_lo"), F.get(grid, high.cast("int")).alias("_hi")]
+
+
+def _beside(data: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Each value with the brackets of its group that it doesn't exceed."""
+    right = brackets.withColumnsRenamed({k: f"_{k}" for k in keys})
+    if brackets.count() <= FEW:
+        right = F.broadcast(right)
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return data.join(right, same & (F.col("_v") <= F.col("_hi"))).drop(*[f"_{k}" for k in keys])
+
+
+def exact_quantiles(long: DataFrame, keys: list[str], probs, value: str = "value") -> DataFrame:
+    """(keys..., q) where q is an array of the linear-interpolation quantiles at ``probs``.
+
+    ``long`` holds one row per value; null and NaN are left out. Quantile p sits at position (n - 1)p of
+    the ascending values; groups without values are absent. ``long`` is read two or three times.
+    """
+    probs = [float(p) for p in probs]
+    data = long.select(*keys, (F.col(value).cast("double") + F.lit(0.0)).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    sketches = data.groupBy(*keys).agg(F.count("*").alias("_n"), F.kll_sketch_agg_double("_v", SKETCH).alias("_s")).where("_n > 0")
+    wanted = F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_t", "_p")
+    ranks = sketches.select("*", wanted).withColumn("_at", (F.col("_n") - 1) * F.col("_p"))
+    ranks = ranks.withColumn("_first", F.floor("_at")).withColumn("_last", F.ceil("_at"))
+    here = [*keys, "_t", "_first", "_last", (F.col("_at") - F.col("_first")).alias("_share")]
+    brackets = _stored(ranks.select(*here, (F.col("_n") * BRACKET).alias("_size"), *_bracket(F.col("_first"), F.col("_last"), F.col("_n"))))
+    while (brackets.where("_lo < _hi").agg(F.max("_size")).first()[0] or 0) > LIMIT:
+        inside = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
+        names = [*keys, "_t", "_first", "_last", "_share"]
+        found = _beside(data, brackets, keys).groupBy(*names).agg(
+            F.count("*").alias("_all"), F.count(inside).alias("_n"), F.kll_sketch_agg_double(inside, SKETCH).alias("_s")
         )
-        nxt = {}
-        for r in chosen:
-            t = ids[r["_t"]]
-            st = open_[t]
-            below = st["below"] + r["_before"]
-            if r["_bmin"] == r["_bmax"]:
-                resolved[t] = r["_bmin"]
-            else:
-                nxt[t] = {"lo": r["_bmin"], "hi": r["_bmax"], "below": below}
-        open_ = nxt
-    if open_:
-        raise RuntimeError("quantile refinement did not converge")
-    out = []
-    for key, wanted in plan:
-        qs = []
-        for k0, k1, frac in wanted:
-            a, b = resolved[(key, k0)], resolved[(key, k1)]
-            qs.append(a if a == b else a + (b - a) * frac)
-        out.append((*key, qs))
-    schema = T.StructType([T.StructField(k, dt) for k, dt in zip(keys, key_types)] + [T.StructField("q", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame(out, schema)
+        below = F.col("_all") - F.col("_n")
+        brackets = _stored(found.select(*names, (F.col("_n") * BRACKET).alias("_size"), *_bracket(F.col("_first") - below, F.col("_last") - below, F.col("_n"))))
+
+    group = [*keys, "_t", "_first", "_last", "_share"]
+    # Everything below a bracket counts as one value, null, which comes first.
+    counts = _beside(data, brackets, keys).groupBy(*group, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_w")).agg(F.count("*").alias("_c"))
+    up_to = F.sum("_c").over(Window.partitionBy(*group).orderBy("_w"))
+    placed = counts.withColumn("_up_to", up_to)
+    found = placed.groupBy(*group).agg(F.min_by("_w", F.when(F.col("_up_to") > F.col("_first"), F.col("_up_to"))).alias("_a"), F.min_by("_w", F.when(F.col("_up_to") > F.col("_last"), F.col("_up_to"))).alias("_b"))
+    missed = F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")
+    a, b = (F.coalesce(F.col(c), missed) for c in ("_a", "_b"))
+    between = F.when((a == b) | (F.col("_share") == 0), a).otherwise(a + (b - a) * F.col("_share"))
+    rows = found.select(*keys, F.struct("_t", between.alias("_q")).alias("_r"))
+    return rows.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list("_r")), lambda r: r["_q"]).alias("q"))
