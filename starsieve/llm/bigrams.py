@@ -35,6 +35,7 @@ from starsieve.session import fresh_dir, ship_package
 
 END = np.uint64(0)
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+RUN = 1 << 16  # words hashed at a time
 STATISTICS = ("once", "twice", "more", "before")
 
 
@@ -47,7 +48,11 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     text = np.searchsorted(np.cumsum([len(r) + 1 for r in raw]), starts, side="right")
     counts = np.bincount(text, minlength=len(raw)) + 1
     out = np.full(len(starts) + len(raw), END)
-    out[np.arange(len(starts)) + text] = np.maximum(run_hashes(BYTES[data], starts, stops), np.uint64(1))
+    place = np.arange(len(starts)) + text
+    for k in range(0, len(starts), RUN):
+        low, high = starts[k], stops[k : k + RUN][-1]
+        hashes = run_hashes(BYTES[data[low:high]], starts[k : k + RUN] - low, stops[k : k + RUN] - low)
+        out[place[k : k + RUN]] = np.maximum(hashes, np.uint64(1))
     return out, counts
 
 
