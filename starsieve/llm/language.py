@@ -132,13 +132,15 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_
     """Learn from about ``texts_per_language`` texts of each language, picked by a hash of the text.
 
     The sample bounds what the driver gathers: the distinct 4-grams of these texts. A fifth of them
-    is left out of the models and shows how well they predict ordinary texts.
+    is left out of the models and shows how well they predict ordinary texts. Without a labelled text
+    the model knows no language, and takes every text for ``und``.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(label).alias("lang"), F.col(text).alias("text"))
     totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    nothing = LanguageModel([], [], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
     if not totals:
-        raise ValueError("no labelled text to learn a language from")
+        return nothing
     share = F.create_map(*[x for k, n in totals.items() for x in (F.lit(k), F.lit(min(1.0, texts_per_language / n)))])
     spot = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
     sample = rows.withColumn("spot", spot / share[F.col("lang")]).where("spot < 1")
@@ -155,7 +157,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_
     counted = kept.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     counts = {k: (g["gram"].to_numpy().view(np.uint64), g["n"].to_numpy()) for k, g in counted.groupby("lang") if len(g)}
     if not counts:
-        raise ValueError("no labelled text to learn a language from")
+        return nothing
     model = LanguageModel.of(counts)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +187,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", toleranc
     """
     ship_package(docs.sparkSession)
     docs, schema = extended(docs, "lang_pred string, score double, cross_entropy double, accepted boolean")
+    if not model.names:
+        unknown = {"lang_pred": F.lit("und"), "score": F.lit(0.0), "cross_entropy": F.lit(None).cast("double"), "accepted": F.lit(False)}
+        return docs.withColumns(unknown)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
