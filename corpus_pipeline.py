@@ -1,7 +1,8 @@
 """Prepare a text corpus for training, from raw documents to packed sequences.
 
 Each stage takes (spark, docs, folder of the tables) and works on all that its predecessor kept. All
-but the last return the columns of documents. Each result is written as Parquet and read again, so a
+but the last return the columns of documents. Rows with nulls in any column, repeated rows and empty
+tables pass through; a document whose text is null or has no letter is rejected by the first stage. Each result is written as Parquet and read again, so a
 lost executor costs no more than a part of one stage.
 """
 
@@ -34,9 +35,16 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates with a similarity of 0.8 or more."""
-    groups = near_duplicates.near_duplicates(docs, percent=80)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates with a similarity of 0.8 or more.
+
+    Rows are told apart by a stored number, so that those without a doc_id or with the same one count, too.
+    """
+    row = next(name for k in range(len(docs.columns) + 1) if (name := f"row_{k}") not in map(str.lower, docs.columns))
+    path = fresh_dir(spark, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(numbered, key=row, percent=80)
+    return numbered.join(groups.where("kept").select(F.col("doc_id").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
