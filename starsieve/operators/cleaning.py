@@ -20,7 +20,9 @@ from starsieve.functions.columns import (
     SENTINEL_FILTERS,
     any_null,
     any_sentinel,
+    float_columns,
     is_known_class,
+    nan_to_null,
     numeric_columns,
 )
 from starsieve.sources.catalog import TECHNICAL_COLUMNS
@@ -31,12 +33,11 @@ OPERATORS = ("==", "!=", ">", "<")
 DEFAULT_CONDITIONS = (("u", ">", -100), ("g", ">", -100), ("z", ">", -100))
 
 
-def condition(column: str, op: str, value) -> Column:
+def condition(c: Column, op: str, value) -> Column:
     """One comparison with missing-value semantics of a dataframe mask.
 
-    A null (or NaN) value fails '==', '>' and '<' and passes '!='.
+    A null value fails '==', '>' and '<' and passes '!='.
     """
-    c = F.col(column)
     v = F.lit(value)
     if op == "==":
         return F.coalesce(c == v, F.lit(False))
@@ -50,8 +51,9 @@ def condition(column: str, op: str, value) -> Column:
 
 
 def filter_rows(df: DataFrame, conditions=DEFAULT_CONDITIONS) -> DataFrame:
-    """Keep rows satisfying every (column, operator, value) condition. NaN must already be null."""
-    preds = [condition(c, op, v) for c, op, v in conditions]
+    """Keep rows satisfying every (column, operator, value) condition, as they are. NaN counts as null."""
+    floats = float_columns(df)
+    preds = [condition(nan_to_null(c) if c in floats else F.col(c), op, v) for c, op, v in conditions]
     return df.where(reduce(lambda a, b: a & b, preds)) if preds else df
 
 
@@ -179,3 +181,14 @@ def current_from_summaries(summaries: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_deliveries"),
         F.min("loaded_at").alias("first_loaded_at"),
     )
+
+
+def newer_of(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Merge two current tables that were made from different load batches."""
+    others = [c for c in left.columns if c not in ("obj_ID", "loaded_at", "n_deliveries", "first_loaded_at")]
+    return left.unionByName(right).groupBy("obj_ID").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in others],
+        F.max("loaded_at").alias("loaded_at"),
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+    ).select(*left.columns)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starsieve.functions.columns import CLASS_MAPPING, decode_class, encode_class
-from starsieve.operators.cleaning import current_rows, drop_sentinel_rows
+from starsieve.operators.cleaning import current_rows, drop_sentinel_rows, sentinel_mask
+from starsieve.session import finished_versions
 
 # Predictors of redshift, in model order.
 FEATURES = ["alpha", "delta", "u", "g", "r", "i", "z", "class_code"]
@@ -211,3 +212,84 @@ def prepare(catalog: DataFrame, share: float = 0.2, seed: int = 42) -> PreparedS
     scaler = scaler_fit(labelled.where(F.col("split") == "train"))
     scaled = scaler_transform(labelled, scaler, ["obj_ID", "split", TARGET]).select("obj_ID", "split", *FEATURES, TARGET)
     return PreparedSplits(kept, labelled, scaler, scaled)
+
+
+# --- standardisation kept up to date ---------------------------------------------------------------
+
+# Sums that add up and can be taken back, per feature: values, their distance from a fixed origin and its
+# square, and a short number drawn from each value with its square, which tell whether all values are equal.
+SUMS = ("n", "s", "ss", "t", "tt")
+ORIGINS = {"alpha": 180.0, "delta": 20.0, "u": 20.0, "g": 20.0, "r": 20.0, "i": 20.0, "z": 20.0}
+
+
+def _sums(sign: Column, features: list[str]) -> list[Column]:
+    out = [F.sum(sign).alias("n_objects")]
+    for i, c in enumerate(features):
+        x = F.col(c).cast("double") + F.lit(0.0)
+        away = x - F.lit(ORIGINS.get(c, 0.0))
+        tag = F.pmod(F.xxhash64(x), F.lit(1 << 20)).cast("decimal(38,0)")
+        known = F.when(x.isNotNull(), sign)
+        out += [F.coalesce(F.sum(known * v), F.lit(0)).alias(f"{k}{i}") for k, v in zip(SUMS, (F.lit(1), away, away * away, tag, tag * tag), strict=True)]
+    return out
+
+
+def update_scaler_history(catalog: DataFrame, table: str, features: list[str] = FEATURES) -> DataFrame:
+    """Mean and spread of each feature over the current cleaned catalogue, after every load batch.
+
+    The folder ``table`` keeps one version per run: the latest row of every object, and the statistics
+    of all batches so far with their sums. A run takes in the batches that are later than the last one
+    it holds: a new delivery adds its object's values and takes back those of the row that it replaces,
+    so earlier deliveries aren't read again. Batches must come in the order of their load times; one that
+    was taken in is skipped. NaN must be null already.
+    """
+    spark = catalog.sparkSession
+    done = finished_versions(spark, f"{table}/history")
+    rows = encode_classes(catalog).select("obj_ID", "loaded_at", (~sentinel_mask(catalog)).alias("clean"), *features)
+    rows = rows.dropDuplicates(["obj_ID", "loaded_at"]).withColumn("new", F.lit(True))
+    history = spark.read.parquet(f"{table}/history/version={done[-1]}") if done else None
+    if done:
+        last = history.agg(F.max("loaded_at")).first()[0]
+        rows = rows.where(F.col("loaded_at") > F.lit(last))
+        if rows.isEmpty():
+            return _scaler_rows(history, features)
+        touched = spark.read.parquet(f"{table}/objects/version={done[-1]}")
+        rows = rows.unionByName(touched.withColumn("new", F.lit(False)))
+    by_time = Window.partitionBy("obj_ID").orderBy("loaded_at")
+    # A row counts from its own batch on, until the object's next one takes it back.
+    steps = rows.withColumn("until", F.lead("loaded_at").over(by_time))
+    version = done[-1] + 1 if done else 0
+    steps.where("until is null").drop("until", "new").write.mode("overwrite").parquet(f"{table}/objects/version={version}")
+    change = F.explode(
+        F.filter(
+            F.array(
+                F.when(F.col("new"), F.struct(F.col("loaded_at").alias("at"), F.lit(1).alias("sign"))),
+                F.when(F.col("until").isNotNull(), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign"))),
+            ),
+            lambda c: c.isNotNull(),
+        )
+    ).alias("c")
+    counted = steps.select("clean", *features, change).withColumn("sign", F.when(F.col("clean"), F.col("c.sign")).otherwise(0))
+    changes = counted.groupBy(F.col("c.at").alias("loaded_at")).agg(*_sums(F.col("sign"), features))
+    if done:
+        changes = changes.unionByName(history.where(F.col("loaded_at") == F.lit(last)))
+    # One row per load batch: a table that one task can add up.
+    so_far = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [c for c in changes.columns if c != "loaded_at"]
+    totals = changes.select("loaded_at", *[F.sum(c).over(so_far).cast(changes.schema[c].dataType).alias(c) for c in sums])
+    if done:
+        totals = totals.where(F.col("loaded_at") > F.lit(last)).unionByName(history)
+    totals.write.mode("overwrite").parquet(f"{table}/history/version={version}")
+    return _scaler_rows(spark.read.parquet(f"{table}/history/version={version}"), features)
+
+
+def _scaler_rows(history: DataFrame, features: list[str]) -> DataFrame:
+    each = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(ORIGINS.get(c, 0.0)).alias("origin"), *[F.col(f"{k}{i}").alias(k) for k in SUMS]) for i, c in enumerate(features)])
+    rows = history.select("loaded_at", F.col("n_objects").cast("bigint").alias("n_objects"), F.inline(each)).withColumn("n", F.col("n").cast("bigint"))
+    spread = F.sqrt(F.greatest(F.col("ss") / F.col("n") - F.pow(F.col("s") / F.col("n"), 2), F.lit(0.0)))
+    equal = F.col("n") * F.col("tt") == F.col("t") * F.col("t")
+    some = F.col("n") > 0
+    std = F.when(some & equal, 0.0).when(some, spread)
+    return rows.select(
+        "loaded_at", "feature", "n_objects", "n", F.when(some, F.col("origin") + F.col("s") / F.col("n")).alias("mean"), std.alias("std"),
+        F.when(some & equal, 1.0).when(some, spread).alias("scale"),
+    )

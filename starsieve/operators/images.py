@@ -462,8 +462,8 @@ def intensity_moments(files: DataFrame, formula: str = "swapped") -> DataFrame:
     return intensity_moments_of(usable_files(files).select("asset_id", "path", "content"), formula)
 
 
-def intensity_moments_of(src: DataFrame, formula: str = "swapped") -> DataFrame:
-    """Integer gray moments of (asset_id, path, content) rows that decode; others give no row."""
+def intensity_moments_of(src: DataFrame, formula: str = "swapped", more: tuple[str, ...] = ()) -> DataFrame:
+    """Integer gray moments of (asset_id, content, more...) rows that decode; others give no row."""
 
     def fn(row):
         img = _image_of(row)
@@ -472,7 +472,8 @@ def intensity_moments_of(src: DataFrame, formula: str = "swapped") -> DataFrame:
         y = pixels.int_gray(img, formula)
         return [{"n_pixels": int(y.size), "sum": int(y.sum()), "sum_sq": int((y * y).sum())}]
 
-    return map_files(src, fn, MOMENT_SCHEMA, ("asset_id",))
+    schema = T.StructType([*[src.schema[c] for c in more], *MOMENT_SCHEMA.fields])
+    return map_files(src.select("asset_id", "content", *more), fn, schema, ("asset_id", *more))
 
 
 def pooled_moments(moments: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ hash aggregation, which partially aggregates before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -111,6 +112,8 @@ def _comparable_text(f: T.StructField) -> Column:
     c = F.col(f.name)
     if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
         c = normalize_zero(nan_to_null(c))
+    if isinstance(f.dataType, T.TimestampType):
+        c = F.unix_micros(c)  # local times repeat when clocks are set back
     return c.cast("string")
 
 
@@ -447,11 +450,17 @@ def box_stats(df: DataFrame, cols=("u", "g", "r", "i", "z", "redshift")) -> Data
     return box_stats_long(long_values(as_double(df, cols), cols), "column_name")
 
 
+CELLS = 8  # cells in a bandwidth
+POWERS = 13  # power sums kept of each cell
+
+
 def kernel_density(values: DataFrame, key: str, points: int = 100) -> DataFrame:
     """Gaussian KDE per key at ``points`` evenly spaced points from min to max.
 
-    Bandwidth h = sample std * n^(-1/5). The points are summed 20 at a time, which keeps the
-    aggregation narrow enough for generated code; partial sums are formed before the shuffle.
+    Bandwidth h = sample std * n^(-1/5). Values are summed up in cells of an eighth of h: with u a value's
+    distance from its cell's middle and t that of a point, both in h, exp(-(t - u)^2 / 2) is exp(-t^2 / 2)
+    times a power series in u. So a few power sums stand for all values of a cell, and the number of
+    exponentials doesn't grow with the rows. The outcome equals the sum over all values to 1e-10.
     """
     stats = values.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
@@ -462,19 +471,25 @@ def kernel_density(values: DataFrame, key: str, points: int = 100) -> DataFrame:
     )
     med = exact_quantiles(values, [key], [0.5]).select(key, F.col("q")[0].alias("median"))
     stats = stats.join(med, key).withColumn("_h", F.col("_sd") * F.pow(F.col("n").cast("double"), -0.2))
+    placed = values.join(stats.select(key, "min", "_h").where("_h > 0"), key).withColumn("_x", (F.col("value") - F.col("min")) / F.col("_h"))
+    placed = placed.withColumn("_cell", F.floor(F.col("_x") * CELLS)).withColumn("_u", F.col("_x") - (F.col("_cell") + 0.5) / CELLS)
+    cells = placed.groupBy(key, "_cell").agg(*[F.sum(F.pow("_u", F.lit(k))).alias(f"_m{k}") for k in range(POWERS)])
+    # The series' factor of t^m collects the power sums m, m + 2, ... (Hermite polynomials, by powers of t).
+    factor = lambda m: sum(
+        ((-1) ** j / (math.factorial(j) * math.factorial(m) * 2**j) * F.col(f"_m{m + 2 * j}") for j in range((POWERS - m + 1) // 2)), F.lit(0.0)
+    )
+    cells = cells.select(key, "_cell", F.array(*[factor(m) for m in reversed(range(POWERS))]).alias("_factors"))
     step = (F.col("max") - F.col("min")) / (points - 1)
-    joined = values.join(F.broadcast(stats.select(key, "min", "max", "_h")), key)
-    width = min(points, 20)
-    blocks = joined.where(F.col("_h") > 0).withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(points - 1), F.lit(width))))
-    at = lambda p: F.col("min") + p * step
-    sums = [F.sum(F.exp(-F.pow((at(F.col("_first") + p) - F.col("value")) / F.col("_h"), 2) / 2)).alias(f"d{p}") for p in range(width)]
-    norm = F.col("n") * F.col("_h") * F.lit(2.5066282746310002)  # n * h * sqrt(2 pi)
-    found = blocks.groupBy(key, "_first").agg(*sums)
-    found = found.select(key, F.posexplode(F.array(*[f"d{p}" for p in range(width)])).alias("_p", "_sum"), "_first")
-    found = found.select(key, (F.col("_first") + F.col("_p")).alias("point"), "_sum")
     grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    t = F.col("point") * step / F.col("_h") - (F.col("_cell") + 0.5) / CELLS
+    near = cells.join(stats.select(key, "min", "max", "_h"), key).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    near = near.withColumn("_t", t).where("abs(_t) < 39")  # beyond, the exponential is 0
+    series = F.aggregate("_factors", F.lit(0.0), lambda total, x: total * F.col("_t") + x)
+    found = near.groupBy(key, "point").agg(F.sum(F.exp(-F.col("_t") * F.col("_t") / 2) * series).alias("_sum"))
+    norm = F.col("n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
+    density = F.when(F.col("_h") > 0, F.greatest(F.coalesce("_sum", F.lit(0.0)), F.lit(0.0)) / norm)
     return grid.join(found, [key, "point"], "left").select(
-        key, "point", at(F.col("point")).alias("t"), (F.col("_sum") / norm).alias("density"), "mean", "median", "min", "max"
+        key, "point", (F.col("min") + F.col("point") * step).alias("t"), density.alias("density"), "mean", "median", "min", "max"
     )
 
 
@@ -493,42 +508,44 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair.
 
     Rows are grouped by which of their columns are null. A group is complete in all columns that it
-    has, so its sums and products, taken around the columns' means, serve every pair of them. A pair
-    with fewer than two complete rows gives null, and so does one with a side that is constant or
-    varies by less than a millionth of its distance from the column's mean.
+    has, so its products, taken around its own means, serve every pair of them; groups are then merged
+    pair by pair. A pair with fewer than two complete rows or with a constant side gives null.
     """
-    data = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
     known = range(len(cols))
-    means = data.agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in known])
-    # means holds exactly one row.
-    near = data.crossJoin(F.broadcast(means)).select(
-        F.array(*[F.col(f"x{i}").isNotNull() for i in known]).cast("string").alias("pattern"),
-        *[F.coalesce(F.col(f"x{i}") - F.col(f"m{i}"), F.lit(0.0)).alias(f"x{i}") for i in known],
-        *[F.col(f"x{i}").isNotNull().alias(f"has{i}") for i in known],
-    )
-    pairs = [(i, j) for i in known for j in known if i <= j]
-    sums = near.groupBy("pattern").agg(
+    data = df.select(*[normalize_zero(nan_to_null(F.col(c).cast("double"))).alias(f"x{i}") for i, c in enumerate(cols)])
+    data = data.withColumn("pattern", F.concat(*[F.when(F.col(f"x{i}").isNull(), "0").otherwise("1") for i in known]))
+    own = data.groupBy("pattern").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.first(f"has{i}").alias(f"has{i}") for i in known],
-        *[F.sum(f"x{i}").alias(f"s{i}") for i in known],
-        *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i, j in pairs],
+        *[f(f"x{i}").alias(f"{name}{i}") for i in known for name, f in (("mean", F.avg), ("min", F.min), ("max", F.max))],
     )
+    means = own.select("pattern", *[f"mean{i}" for i in known])
+    # At most 2^columns groups; a long list of columns leaves the way of joining to Spark.
+    near = data.join(F.broadcast(means) if len(cols) <= 12 else means, "pattern")
+    near = near.select("pattern", *[F.coalesce(F.col(f"x{i}") - F.col(f"mean{i}"), F.lit(0.0)).alias(f"x{i}") for i in known])
+    pairs = [(i, j) for i in known for j in known if i <= j]
+    products = near.groupBy("pattern").agg(*[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i, j in pairs])
     part = lambda i, j: F.when(
-        F.col(f"has{i}") & F.col(f"has{j}"),
+        F.col(f"mean{i}").isNotNull() & F.col(f"mean{j}").isNotNull(),
         F.struct(
-            F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), "n", F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
+            F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), "n",
+            *[F.col(f"{name}{k}").alias(f"{name}_{side}") for side, k in (("a", i), ("b", j)) for name in ("mean", "min", "max")],
             F.col(f"p{i}_{i}").alias("aa"), F.col(f"p{j}_{j}").alias("bb"), F.col(f"p{min(i, j)}_{max(i, j)}").alias("ab"),
         ),
     )
     every = [(i, j) for i in known for j in known]
-    total = sums.select(F.inline(F.filter(F.array(*[part(i, j) for i, j in every]), lambda x: x.isNotNull())))
-    total = total.groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "aa", "bb", "ab")])
-    spread = lambda s, ss: F.expr(f"{ss} - {s} * {s} / n")
-    varies = (spread("sa", "aa") > F.col("aa") * 1e-12) & (spread("sb", "bb") > F.col("bb") * 1e-12)
-    corr = (F.col("ab") - F.col("sa") * F.col("sb") / F.col("n")) / F.sqrt(spread("sa", "aa") * spread("sb", "bb"))
+    groups = own.join(products, "pattern").select(F.inline(F.filter(F.array(*[part(i, j) for i, j in every]), lambda x: x.isNotNull())))
+    of_pair = Window.partitionBy("col_a", "col_b")
+    apart = lambda side: F.col(f"mean_{side}") - F.sum(F.col("n") * F.col(f"mean_{side}")).over(of_pair) / F.sum("n").over(of_pair)
+    groups = groups.withColumns({"da": apart("a"), "db": apart("b")})
+    total = groups.groupBy("col_a", "col_b").agg(
+        F.sum("n").alias("n"),
+        *[F.sum(F.col(x + y) + F.col("n") * F.col(f"d{x}") * F.col(f"d{y}")).alias(x + y) for x, y in ("aa", "bb", "ab")],
+        *[(F.min(f"min_{side}") < F.max(f"max_{side}")).alias(f"varies_{side}") for side in "ab"],
+    )
+    corr = F.when(F.col("col_a") == F.col("col_b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("ab") / (F.sqrt("aa") * F.sqrt("bb")))))
     names = df.sparkSession.createDataFrame([(cols[i], cols[j]) for i, j in every], "col_a string, col_b string")
     return names.join(total, ["col_a", "col_b"], "left").select(
-        "col_a", "col_b", F.when((F.col("n") >= 2) & varies, corr).alias("corr"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pairs")
+        "col_a", "col_b", F.when((F.col("n") >= 2) & F.col("varies_a") & F.col("varies_b"), corr).alias("corr"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pairs")
     )
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.columns import MAGNITUDES, SENTINEL, any_null, any_sentinel, encode_class, is_known_class
 from starsieve.operators import cleaning, features, profiling
 from starsieve.session import fresh_dir, table_path
-from starsieve.functions.columns import with_nan_as_null
-from starsieve.sources.catalog import CATALOG_FLOATS, TECHNICAL_COLUMNS, read_catalog, read_catalog_raw
+from starsieve.sources.catalog import TECHNICAL_COLUMNS, read_catalog, read_catalog_raw
 
 # Columns the correlation and target studies use after cleaning, in display order.
 CLEAN_COLUMNS = ["alpha", "delta", "u", "g", "r", "i", "z", "class_code", "redshift"]
@@ -48,18 +47,17 @@ def typed_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_rows(spark: SparkSession, root: str, conditions=cleaning.DEFAULT_CONDITIONS) -> DataFrame:
-    """Rows passing every condition (default: u, g and z above -100).
+    """Rows passing every condition (default: u, g and z above -100), as delivered.
 
-    The plain comparisons are first applied to the stored columns, where Parquet can skip row
-    groups by their statistics (a stored NaN still passes them, as it compares above every
-    number); the exact missing-value rules run after NaN becomes null.
+    The plain comparisons are repeated on the stored columns, where Parquet can skip row groups by
+    their statistics; a stored NaN passes them, as it compares above every number.
     """
     raw = catalog_as_stored(spark, root)
     plain = {">": lambda c, v: c > v, "<": lambda c, v: c < v, "==": lambda c, v: c == v}
     for column, op, value in conditions:
         if op in plain:
             raw = raw.where(plain[op](F.col(column), F.lit(value)))
-    return cleaning.filter_rows(with_nan_as_null(raw, CATALOG_FLOATS), conditions)
+    return cleaning.filter_rows(raw, conditions)
 
 
 def sentinel_free_rows(spark: SparkSession, root: str) -> DataFrame:

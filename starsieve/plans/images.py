@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsieve.functions.quantiles import exact_quantiles
 from starsieve.operators import images, labels
+from starsieve.plans.catalog import store
 from starsieve.session import table_path
 from starsieve.sources.tables import read_asset_map, read_image_files, read_labels
 
@@ -31,6 +32,8 @@ def file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, root: str) -> DataFrame:
+    """The pixels of every used image; stores how many files are left out, by cause."""
+    store(skipped(spark, root), "files_left_out")
     return images.decode_images(image_files(spark, root))
 
 
@@ -142,6 +145,7 @@ def family_object_size(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("largest").isNull()).alias("n_without_object"),
         F.avg(area).alias("mean_area"),
     )
-    areas = a.where(F.col("largest").isNotNull()).select("family", area.cast("double").alias("value"))
+    # Stored, as quantiles read their values more than once.
+    areas = store(a.where(F.col("largest").isNotNull()).select("family", area.cast("double").alias("value")), "object_areas")
     med = exact_quantiles(areas, ["family"], [0.5]).select("family", F.col("q")[0].alias("median_area"))
     return counts.join(med, "family", "left")

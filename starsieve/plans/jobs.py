@@ -8,8 +8,6 @@ function of the inputs and the seed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,7 +15,7 @@ from pyspark.sql.window import Window
 from starsieve.operators import cleaning, features, images, jpegs, labels, matching
 from starsieve.plans.catalog import catalog, catalog_as_stored
 from starsieve.plans.images import asset_map, image_files, morphology_labels
-from starsieve.session import fresh_dir, table_path
+from starsieve.session import finished_versions, fresh_dir, table_path
 from starsieve.sources.catalog import CATALOG_COLUMNS, TECHNICAL_COLUMNS
 from starsieve.sources.csv_files import read_csv_files
 from starsieve.sources.tables import read_image_files
@@ -64,20 +62,37 @@ _STATE_COLUMNS = CATALOG_COLUMNS + ["n_deliveries", "first_loaded_at"]
 
 
 def upsert_batches(spark: SparkSession, table: str, batches: DataFrame) -> DataFrame:
-    """Merge whole catalogue load batches into a current table keyed by obj_ID; returns the table.
+    """Merge whole catalogue load batches into the current table stored in a folder; returns the table.
 
-    Each merge only adds a summary of its own batches; the current table is derived from all
-    summaries. So batches may come in any order and grouping, and merging one again, for instance
-    after a crash, changes nothing.
+    Every merge stores a new version: the list of all batches merged so far, and then one row per
+    object. Batches of the last finished version are left out, so that merging one again changes
+    nothing, and a run that broke off is repeated from there. Batches may come in any order and grouping.
     """
-    cleaning.delivery_summaries(batches).write.parquet(f"{table}/merge={uuid.uuid4().hex}")
-    return cleaning.current_from_summaries(spark.read.parquet(table).drop("merge")).select(*_STATE_COLUMNS)
+    done = finished_versions(spark, f"{table}/current")
+    new = batches
+    if done:
+        merged = spark.read.parquet(f"{table}/batches/version={done[-1]}")
+        # One short row per load batch.
+        new = batches.join(F.broadcast(merged), "loaded_at", "left_anti").select(*batches.columns)
+    arrived = new.select("loaded_at").distinct()
+    if done and arrived.isEmpty():
+        return spark.read.parquet(f"{table}/current/version={done[-1]}").select(*_STATE_COLUMNS)
+    version = done[-1] + 1 if done else 0
+    write(merged.unionAll(arrived) if done else arrived, f"{table}/batches/version={version}")
+    found = cleaning.current_from_summaries(cleaning.delivery_summaries(new)).select(*_STATE_COLUMNS)
+    if done:
+        found = cleaning.newer_of(spark.read.parquet(f"{table}/current/version={done[-1]}").select(*_STATE_COLUMNS), found)
+    return write(found, f"{table}/current/version={version}").select(*_STATE_COLUMNS)
 
 
 def current_catalog(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Upsert every delivered batch into a current table (values as delivered, NaN kept)."""
-    table = table or fresh_dir(spark, "current_catalog")
-    return upsert_batches(spark, table, catalog_as_stored(spark, root)).select(*_STATE_COLUMNS)
+    return upsert_batches(spark, table or fresh_dir(spark, "current_catalog"), catalog_as_stored(spark, root))
+
+
+def scaler_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Standardisation statistics of the current cleaned catalogue after every load batch."""
+    return features.update_scaler_history(catalog(spark, root), table or fresh_dir(spark, "scaler_history"))
 
 
 # --- delivered CSV files --------------------------------------------------------------------------

@@ -39,6 +39,8 @@ CATALOG_SCHEMA = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
+# Texts that stand for a missing value in delivered CSV files.
+MISSING = ["", "NA", "N/A", "NaN", "nan", "NULL", "null"]
 CATALOG_COLUMNS = [f.name for f in CATALOG_SCHEMA.fields]
 CATALOG_FLOATS = ["alpha", "delta", "u", "g", "r", "i", "z", "redshift"]
 
@@ -79,11 +81,11 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt:
                     check_schema(stored, schema)
         return spark.read.format(fmt).schema(schema).load(path)
     if fmt == "csv":
-        text = spark.read.option("header", True).option("enforceSchema", False).option("nullValue", "NA").csv(path)
+        text = spark.read.option("header", True).option("enforceSchema", False).csv(path)
         missing = [f.name for f in schema.fields if f.name not in text.columns and f.name != "loaded_at"]
         if missing:
             raise SchemaMismatch("; ".join(f"missing column {c}" for c in missing))
-        value = lambda f: F.col(f.name) if f.name in text.columns else F.lit(None)
+        value = lambda f: F.when(~F.col(f.name).isin(MISSING), F.col(f.name)) if f.name in text.columns else F.lit(None)
         return text.select(*[value(f).cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.format(fmt).schema(schema).load(path)
 

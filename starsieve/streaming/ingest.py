@@ -148,35 +148,24 @@ def image_index(spark: SparkSession, source: str, out: str, max_files: int | Non
 
 
 def intensity_totals(spark: SparkSession, source: str, out: str, formula: str = "swapped", max_files: int | None = None) -> DataFrame:
-    """Running collection-wide gray mean and population std as image files arrive.
+    """Collection-wide gray mean and population std as image files arrive.
 
-    Each file contributes exact integer moments (pixels, sum, sum of squares); a global streaming
-    aggregation keeps the running totals in checkpointed state (one row), and every trigger writes
-    the current totals.
+    Each file gives exact integer moments (pixels, sum, sum of squares). A streaming aggregation keeps
+    those of the latest decodable file of every asset ID, by time and then path, in its checkpointed
+    state, and each trigger writes the ones that changed.
     """
     stream = read_stream(spark, source, IMAGE_FILES_SCHEMA, max_files)
     used = stream.withColumn("asset_id", asset_id_from_path("path")).where(F.col("asset_id").isNotNull())
-    moments = images.intensity_moments_of(used.select("asset_id", "path", "content"), formula)
-    dec = T.DecimalType(38, 0)
-    totals = moments.agg(
-        F.count(F.lit(1)).alias("n_images"),
-        F.sum(F.col("n_pixels").cast(dec)).alias("n"),
-        F.sum(F.col("sum").cast(dec)).alias("s"),
-        F.sum(F.col("sum_sq").cast(dec)).alias("ss"),
-    )
+    moments = images.intensity_moments_of(used, formula, ("modificationTime", "path"))
+    kept = F.struct("modificationTime", "path", "n_pixels", "sum", "sum_sq")
+    latest = moments.groupBy("asset_id").agg(F.max(kept).alias("kept"))
 
     def split(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"totals": batch}
+        return {"latest": batch.select("asset_id", "kept.*")}
 
     run_to_completion(
-        totals.writeStream.outputMode("complete").foreachBatch(batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint")
-    )
-    hist = spark.read.parquet(f"{out}/totals")
-    last = hist.agg(F.max_by(F.struct("n_images", "n", "s", "ss"), F.col("batch")).alias("_t")).select("_t.*")
-    var_num = F.col("n") * F.col("ss") - F.col("s") * F.col("s")
-    return last.select(
-        F.col("n_images").cast("bigint"),
-        F.col("n").cast("bigint").alias("n_pixels"),
-        (F.col("s").cast("double") / F.col("n").cast("double")).alias("mean"),
-        F.sqrt(var_num.cast("double") / (F.col("n").cast("double") * F.col("n").cast("double"))).alias("std"),
+        latest.writeStream.outputMode("update").foreachBatch(batch_writer(out, split)).option("checkpointLocation", f"{out}/_checkpoint")
     )
+    history = spark.read.parquet(f"{out}/latest")
+    now = history.groupBy("asset_id").agg(F.max_by(F.struct("n_pixels", "sum", "sum_sq"), F.col("batch")).alias("m")).select("m.*")
+    return images.pooled_moments(now).select("n_images", "n_pixels", "mean", "std")
