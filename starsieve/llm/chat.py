@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 START, END = "<|turn|>", "<|end|>"
 CONTROL = r"(<(?=\||/?s>)|\[(?=/?INST\]))"
+MARKS = 12  # tokens that a turn's marks may take
 TURN = r"(?s)<\|turn\|>(.*?)<\|end\|>"
 
 
@@ -31,29 +32,46 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def windows(turns: DataFrame, budget: int = 2048, history: int = 2) -> DataFrame:
+def estimated_tokens(text: Column) -> Column:
+    """A careful guess: four unaccented letters or spaces make a token, and so does every other byte."""
+    plain = F.length(F.regexp_replace(text, "[^A-Za-z ]", ""))
+    return F.ceil(plain / 4) + F.octet_length(text) - plain
+
+
+def windows(turns: DataFrame, budget: int = 2048, history: int = 2, tokens: str | None = None) -> DataFrame:
     """(conv_id, window, formatted, repeated, loss) of turns (conv_id, turn, role, text).
 
     ``repeated`` is the number of turns at the start that stand for context, ``loss`` an array of
-    (start, length) of the characters to learn from. A window's new turns hold at most ``budget``
-    tokens, at four characters each, unless one turn has more than half of that. At most ``history``
-    turns are repeated, and those only if they are as short.
+    (start, length) of the characters to learn from. ``tokens`` names a column with each text's number of
+    tokens; without it, they are estimated. A window holds at most ``budget`` tokens, context and marks
+    included, unless a single new turn has more; then only the system turn stands with it. The system turn
+    is repeated in every window unless it takes over three quarters of the budget and doesn't fit, and so are up to ``history`` turns after it.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumn("tokens", F.ceil(F.length("text") / 4) + 4)
-    rows = rows.withColumns({"at": F.row_number().over(order), "sum": F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))})
-    # A window ends where the sum passes a multiple of half the budget; numbers without a turn are skipped.
-    span = F.floor((F.col("sum") - 1) / (budget // 2))
-    rows = rows.withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy(span)) - 1)
-    own = Window.partitionBy("conv_id", "window")
+    size = F.coalesce(F.col(tokens), F.lit(0)) if tokens else estimated_tokens(escaped(text))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), (size + estimated_tokens(escaped(role)) + MARKS).alias("tokens"))
+    up_to = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({"at": F.row_number().over(order), "sum": F.sum("tokens").over(up_to)})
+    system = (F.col("role") == "system") & (F.col("at") == 1)
     whole = Window.partitionBy("conv_id")
+    # New turns fill half of what the system turn leaves: a window ends where their sum passes a multiple of a quarter, and around longer turns.
+    kept = F.coalesce(F.max(F.when(system & (F.col("tokens") <= budget * 3 // 4), F.col("tokens"))).over(whole), F.lit(0))
+    rows = rows.withColumn("quarter", F.floor((budget - kept) / 4))
+    rows = rows.withColumns({"span": F.floor((F.col("sum") - 1) / F.col("quarter")), "long": F.col("tokens") > F.col("quarter")})
+    same = (F.lag("span").over(order) == F.col("span")) & ~F.lag("long").over(order) & ~F.col("long")
+    rows = rows.withColumn("window", F.sum(F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)).over(up_to).cast("int") - 1)
+    own = Window.partitionBy("conv_id", "window")
     rows = rows.withColumns({"left": F.row_number().over(own.orderBy(F.desc("at"))), "last": F.max("window").over(whole)})
-    system = (F.col("role") == "system") & (F.col("at") == 1)
-    short = F.col("tokens") <= budget // 2 // history if history else F.lit(False)
-    again = F.when(system & (F.col("last") > 0), F.sequence(F.lit(1), F.col("last")))
-    again = again.when((F.col("left") <= history) & short & (F.col("window") < F.col("last")), F.array(F.col("window") + 1)).otherwise(F.array().cast("array<int>"))
-    rows = rows.withColumn("in", F.explode(F.concat(F.array("window"), again)))
+    again = F.when(system & (F.col("tokens") < budget) & (F.col("last") > 0), F.sequence(F.lit(1), F.col("last")))
+    again = again.when(~system & (F.col("left") <= history) & ~F.col("long") & (F.col("window") < F.col("last")), F.array(F.col("window") + 1)).otherwise(F.array().cast("array<int>"))
+    rows = rows.withColumns({"system": system, "in": F.explode(F.concat(F.array("window"), again))})
+    held = Window.partitionBy("conv_id", "in")
+    filled = lambda which: F.coalesce(F.sum(F.when(which, F.col("tokens"))).over(held), F.lit(0))
+    fresh = F.col("in") == F.col("window")
+    rows = rows.withColumns({"news": filled(fresh), "with_system": filled(fresh | F.col("system")), "all": filled(F.lit(True))})
+    fits = F.when(F.col("system"), (F.col("with_system") <= budget) | (F.col("news") > budget)).otherwise(F.col("all") <= budget)
+    rows = rows.where(fresh | fits)
     new = F.col("in") == F.col("window")
     head = F.concat(F.lit(START), escaped(F.col("role")), F.lit("\n"))
     rows = rows.select("conv_id", F.col("in").alias("window"), "at", new.alias("new"), (new & (F.col("role") == "assistant")).alias("learn"), head.alias("head"), escaped(F.col("text")).alias("body"))

@@ -96,11 +96,11 @@ def fit_ordinal(row: np.ndarray, column: np.ndarray, value: np.ndarray, grade: n
     return at[:width], free[0] + np.append(0, np.cumsum(np.exp(free[1:])))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000, max_features: int = 5_000, grades: int = 3) -> Severity:
-    """Learn from about ``sample`` labelled texts: docs (doc_id, text) and labels (doc_id, toxic 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Severity:
+    """Learn from about ``sample`` labelled texts: docs (doc_id, text) and labels (doc_id, toxic).
 
-    The labels only say whether a text is toxic. Toxic texts are graded by how many of their words are
-    tied to toxic texts: one is grade 1, and each doubling is a grade more, up to ``grades``.
+    ``toxic`` is a grade of severity from 0, not toxic. All grades share their weights and have a
+    threshold each; where labels only say 0 or 1, there is one threshold.
     """
     ship_package(docs.sparkSession)
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -117,7 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000, max_features:
         names = list(found[0].keys() | found[1].keys())
         yield pa.RecordBatch.from_pydict({"feature": pa.array(names, pa.string()), "clean": pa.array([found[0][f] for f in names], pa.int64()), "toxic": pa.array([found[1][f] for f in names], pa.int64())})
 
-    sizes = {min(max(r["toxic"], 0), 1): r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    sizes = {int(r["any"]): r["n"] for r in rows.groupBy((F.col("toxic") > 0).alias("any")).agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return Severity([], np.zeros(0), np.array([40.0 if 1 not in sizes else -40.0]))
     odds = lambda hits, n: F.log((F.col(hits) + 0.5) / (F.lit(n + 0.5) - F.col(hits)))
@@ -129,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000, max_features:
         .withColumn("odds", odds("toxic", sizes[1]) - odds("clean", sizes[0]))
         .withColumn("sure", F.col("odds") / error)
         .where("odds > 1.5 and sure > 2.5")
-        .orderBy(F.desc("sure"), "feature").limit(max_features)
+        .orderBy("feature")
         .collect()
     )
     features = [r["feature"] for r in tied]
@@ -147,15 +147,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000, max_features:
     row = np.repeat(np.arange(len(kept)), lengths)
     flat = lambda name: np.concatenate([np.asarray(x, np.int64) for x in kept[name]]) if len(kept) else np.zeros(0, np.int64)
     column, times = flat("column"), flat("count")
-    whole = np.array([not f.endswith("-") for f in features], bool)
-    words = np.bincount(row, times * ~whole[column] if len(features) else times, len(kept))
-    severe = np.clip(1 + np.floor(np.log2(np.maximum(words, 1))), 1, grades).astype(int)
-    grade = np.where(kept["toxic"].to_numpy() > 0, severe, 0)
+    # Grades that no text has need no threshold of their own.
+    grade = np.unique(np.maximum(kept["toxic"].to_numpy(), 0), return_inverse=True)[1]
     weights, thresholds = fit_ordinal(row, column, np.log1p(times), grade, len(features))
     return Severity(features, weights, thresholds)
 
 
-def grade(docs: DataFrame, model: Severity, text: str = "text", limit: float = 0.5) -> DataFrame:
+def grade(docs: DataFrame, model: Severity, text: str = "text", limit: float = 0.3) -> DataFrame:
     """Add severity (the expected grade), toxic_probability (of any grade above 0) and toxic_pred (it exceeds ``limit``)."""
     ship_package(docs.sparkSession)
     docs, schema = extended(docs, "severity double, toxic_probability double, toxic_pred boolean")

@@ -270,6 +270,31 @@ def test_chat_windows(spark):
     assert later and all(w["formatted"].startswith("<|turn|>system\nbe brief<|end|>") for w in later)
 
 
+def test_chat_windows_keep_their_budget(spark):
+    # Made-up turns: Chinese text, a long system turn, and a column of token counts.
+    rng = random.Random(3)
+    rows = [(1, k, ("user", "assistant")[k % 2], "\u4f60\u597d" * rng.randint(1, 60)) for k in range(40)]
+    rows += [(2, 0, "system", "rule " * 250), *[(2, k, ("assistant", "user")[k % 2], "word " * rng.randint(1, 80)) for k in range(1, 40)]]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.windows(turns, budget=512).withColumn("size", chat.estimated_tokens(F.col("formatted"))).collect()
+    assert len({(r["conv_id"], r["window"]) for r in found}) > 10 and max(r["size"] for r in found) <= 512
+    assert {r["repeated"] for r in found if r["conv_id"] == 2 and r["window"] > 1} <= {1, 2, 3}
+    counted = chat.windows(turns.withColumn("n", F.lit(100)), budget=512, tokens="n").where("conv_id = 1").collect()
+    assert all(r["formatted"].count(chat.START) <= 4 for r in counted) and len(counted) >= 20
+
+
+def test_severity_follows_given_grades(spark):
+    # The insults are made up for the test; a worse one has the higher grade.
+    rng = random.Random(6)
+    rows = [(i, " ".join([*prose(rng, "en", 40).split(), *(["blorg"] if grade == 1 else ["snarf"] if grade == 2 else [])]), grade) for i in range(900) for grade in [rng.choice([0, 0, 1, 2])]]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, g) for i, _, g in rows if i < 600], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    found = {r["doc_id"]: r["severity"] for r in toxicity.grade(docs, model).collect()}
+    assert len(model.thresholds) == 2
+    assert np.mean([round(found[i]) == g for i, _, g in rows if i >= 600]) >= 0.95
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((3000, 16))
