@@ -50,7 +50,7 @@ def _close(a, b, rel=1e-9, abs_=1e-12) -> bool:
 
 
 def _key(row, key_idx):
-    return tuple("" if row[i] is None else str(row[i]) for i in key_idx)
+    return tuple((row[i] is None, str(row[i])) for i in key_idx)
 
 
 def assert_same_rows(spark_rows: list[tuple], ref_rows: list[tuple], columns: list[str], key: list[str] | None = None, rel=1e-9):
