@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from starsieve.functions.columns import CLASS_MAPPING, decode_class, encode_class
 from starsieve.operators.cleaning import current_rows, drop_sentinel_rows, sentinel_mask
-from starsieve.session import finished_versions
+from starsieve.session import finished_versions, fresh_dir
 
 # Predictors of redshift, in model order.
 FEATURES = ["alpha", "delta", "u", "g", "r", "i", "z", "class_code"]
@@ -53,6 +53,17 @@ def kept_objects(catalog: DataFrame) -> DataFrame:
     return encode_classes(drop_sentinel_rows(current_rows(catalog)))
 
 
+def stored_objects(catalog: DataFrame) -> DataFrame:
+    """Key, features and target of the modelling set, written once: split, scaler and models start from there.
+
+    The class is encoded first, because rows without text need no sort to find the latest of each object.
+    """
+    rows = encode_classes(catalog).select("obj_ID", "loaded_at", *FEATURES, TARGET)
+    path = fresh_dir(catalog.sparkSession, "kept_objects")
+    drop_sentinel_rows(current_rows(rows)).drop("loaded_at").write.parquet(path)
+    return catalog.sparkSession.read.parquet(path)
+
+
 def features_and_target(kept: DataFrame, features=FEATURES, target: str = TARGET) -> DataFrame:
     """(obj_ID, features array<double> in model order, target)."""
     return kept.select(
@@ -206,8 +217,8 @@ class PreparedSplits:
 
 
 def prepare(catalog: DataFrame, share: float = 0.2, seed: int = 42) -> PreparedSplits:
-    """Kept objects, split, scaler fitted on train only, and scaled rows (lazy)."""
-    kept = kept_objects(catalog)
+    """Kept objects (stored), split, scaler fitted on train only, and scaled rows."""
+    kept = stored_objects(catalog)
     labelled = with_split(kept, share, seed)
     scaler = scaler_fit(labelled.where(F.col("split") == "train"))
     scaled = scaler_transform(labelled, scaler, ["obj_ID", "split", TARGET]).select("obj_ID", "split", *FEATURES, TARGET)

@@ -16,11 +16,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 from pyspark import StorageLevel
 
 from starsieve.functions import pixels
 from starsieve.functions import png
 from starsieve.functions.columns import MAGNITUDES
+from starsieve.functions.ranking import with_global_position
 from starsieve.operators.features import FEATURES, TARGET
 from starsieve.operators.images import map_files
 
@@ -110,6 +112,34 @@ def regression_report(pred: DataFrame, train: DataFrame, target: str = TARGET) -
     )
 
 
+def feature_impact(model, scaled: DataFrame, features=FEATURES, target: str = TARGET, seed: int = 42) -> DataFrame:
+    """How much a fitted model's error grows when the values of one feature are shuffled among the rows.
+
+    ``scaled`` has obj_ID (unique), the features and the target; rows without a target are left out. The
+    rows are put in a random order, and each takes the feature's value from the one before it, so that one
+    join serves every feature. Per feature: n_test, rmse, rmse_shuffled, increase and rank.
+    """
+    known = scaled.where(F.col(target).isNotNull()).select("obj_ID", target, *features)
+    placed = with_global_position(known, [F.xxhash64(F.lit(seed), "obj_ID"), F.col("obj_ID")], "place")
+    n = placed.count()
+    givers = placed.select((F.col("place") % max(n, 1) + 1).alias("place"), F.struct(*features).alias("other"))
+    rows = placed.join(givers, "place")
+    error = lambda c: F.pow(F.col(c) - F.col(target), 2)
+    for k, shuffled in enumerate([None, *features]):
+        values = [F.coalesce(F.col(f"other.{c}" if c == shuffled else c), F.lit(0.0)) for c in features]
+        rows = rows.withColumn(f"vec{k}", array_to_vector(F.array(*values)))
+        rows = model.copy().setFeaturesCol(f"vec{k}").setPredictionCol(f"p{k}").transform(rows)
+    # Differences row by row are exactly 0 where nothing changes.
+    grown = [F.avg(error(f"p{k}") - error("p0")).alias(f"more{k}") for k in range(1, len(features) + 1)]
+    total = rows.agg(F.count(F.lit(1)).alias("n_test"), F.avg(error("p0")).alias("mse"), *grown)
+    each = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"more{k}").alias("more")) for k, c in enumerate(features, 1)])
+    found = total.select("n_test", "mse", F.inline(each)).select(
+        "feature", "n_test", F.sqrt("mse").alias("rmse"), F.sqrt(F.greatest(F.col("mse") + F.col("more"), F.lit(0.0))).alias("rmse_shuffled")
+    ).withColumn("increase", F.col("rmse_shuffled") - F.col("rmse"))
+    # One row per feature.
+    return found.withColumn("rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("increase"), "feature")))
+
+
 # --- morphology ------------------------------------------------------------------------------------
 
 # Cropped objects are resampled to this square size before projection.

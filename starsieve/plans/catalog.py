@@ -226,12 +226,12 @@ def decoded_classes(spark: SparkSession, root: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Features and target of every kept object; stores the features' names in their order."""
     store(spark.createDataFrame(list(enumerate(features.FEATURES)), "position int, feature string"), "feature_names")
-    return features.features_and_target(features.kept_objects(catalog(spark, root)))
+    return features.features_and_target(features.stored_objects(catalog(spark, root)))
 
 
 def splits(spark: SparkSession, root: str, share: float = 0.2, seed: int = 42) -> DataFrame:
     """The split of every kept object; stores the size and share of each part."""
-    found = store(features.train_test_split(features.kept_objects(catalog(spark, root)), share, seed), "splits")
+    found = store(features.train_test_split(features.stored_objects(catalog(spark, root)), share, seed), "splits")
     store(features.split_report(found), "split_report")
     return found
 

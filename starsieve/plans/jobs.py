@@ -8,12 +8,15 @@ function of the inputs and the seed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starsieve.operators import cleaning, features, images, jpegs, labels, matching
-from starsieve.plans.catalog import catalog, catalog_as_stored
+from starsieve.functions.columns import CLASS_MAPPING
+from starsieve.operators import cleaning, features, images, jpegs, labels, matching, profiling
+from starsieve.plans.catalog import CLEAN_COLUMNS, catalog, catalog_as_stored
 from starsieve.plans.images import asset_map, image_files, morphology_labels
 from starsieve.session import finished_versions, fresh_dir, table_path
 from starsieve.sources.catalog import CATALOG_COLUMNS, TECHNICAL_COLUMNS
@@ -40,11 +43,10 @@ def prepare_splits(spark: SparkSession, root: str, out: str | None = None, share
     (fitted on train only), split_report, scaled (partitioned by split).
     """
     out = out or fresh_dir(spark, "prepared")
-    cat = catalog(spark, root)
-    current = cleaning.current_rows(cat)
+    # Stored once: the report, the split, the scaler and the outputs all start from the latest rows.
+    current = write(features.encode_classes(cleaning.current_rows(catalog(spark, root))).drop("loaded_at"), f"{out}/latest_objects")
     write(cleaning.sentinel_report(current), f"{out}/sentinel_report")
-    # Materialise the kept set once: the split, the scaler and the outputs all read it.
-    kept = write(features.kept_objects(cat).drop("loaded_at"), f"{out}/kept_objects")
+    kept = cleaning.drop_sentinel_rows(current)
     labelled = write(features.with_split(kept, share, seed).drop(*[c for c in TECHNICAL_COLUMNS if c != "obj_ID"]), f"{out}/kept", ["split"])
     write(features.mapping_table(spark), f"{out}/class_mapping")
     scaler = features.scaler_fit(labelled.where(F.col("split") == "train"))
@@ -107,6 +109,59 @@ def csv_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return write(found.rows, f"{out}/rows")
 
 
+def _report(rows: DataFrame, report: str, item: Column, metrics: list[str]) -> DataFrame:
+    """(report, item, metric, value) from a table with one row per item."""
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return rows.select(F.lit(report).alias("report"), item.alias("item"), F.inline(cells))
+
+
+def raw_reports(rows: DataFrame) -> DataFrame:
+    """Profile of catalogue rows as they came: every column, sentinels, the redshift, and that of stars."""
+    name = F.col("column_name")
+    target, stars = profiling.target_profile(rows), profiling.subgroup_sign_profile(rows)
+    parts = [
+        _report(profiling.null_counts(rows), "raw", name, ["n_missing"]),
+        _report(profiling.distinct_counts(rows), "raw", name, ["n_distinct"]),
+        _report(profiling.describe_numeric(rows), "raw", name, ["mean", "std", "min", "q25", "q50", "q75", "max"]),
+        _report(profiling.column_skewness(rows), "raw", name, ["skewness"]),
+        _report(profiling.sentinel_counts(rows), "invalid", name, ["n_sentinel"]),
+        _report(target, "target", F.lit("redshift"), target.columns),
+        _report(stars, "stars", F.lit("redshift"), [c for c in stars.columns if c != "class_value"]),
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def prepare_csv(spark: SparkSession, root: str, out: str | None = None, profile: bool = True, share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Prepare delivered CSV files for training in one run, and return its reports.
+
+    Rows that are equal in every column count once, rows with a sentinel are removed, the class is encoded,
+    and the rest is split and standardised by its training rows. Written tables: what ``csv_catalog`` writes
+    (loaded), raw and scaled rows by split, scaler, class_mapping and reports. Without ``profile`` the
+    reports on the raw rows and the correlations are left out.
+    """
+    out = out or fresh_dir(spark, "prepared_csv")
+    rows = csv_catalog(spark, root, f"{out}/loaded").drop("path", "line_no")
+    once = write(features.encode_classes(rows.distinct()), f"{out}/distinct_rows")
+    removed = cleaning.sentinel_report(once).select(F.col("rows_removed").alias("n_removed"), F.col("rows_left").alias("n_left"))
+    # Rows have no key of their own: a digest of all their values decides on the split.
+    keyed = cleaning.drop_sentinel_rows(once).withColumn("row_key", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    raw = write(features.with_split(keyed, share, seed, "row_key"), f"{out}/raw", ["split"])
+    write(features.mapping_table(spark), f"{out}/class_mapping")
+    write(features.scaler_fit(raw.where("split = 'train'")).table, f"{out}/scaler")
+    scaler = features.scaler_stats_from_table(spark.read.parquet(f"{out}/scaler"))
+    write(features.scaler_transform(raw, scaler, ["row_key", "obj_ID", "split", features.TARGET]), f"{out}/scaled", ["split"])
+    counts = lambda column, names: raw.agg(F.inline(F.array(*[F.struct(F.lit(x).alias("item"), F.count_if(F.col(column) == x).alias("n")) for x in names])))
+    parts = [
+        _report(removed, "clean", F.lit("rows"), ["n_removed", "n_left"]),
+        _report(counts("class", CLASS_MAPPING), "class", F.col("item"), ["n"]),
+        _report(counts("split", ("train", "test")), "split", F.col("item"), ["n"]),
+    ]
+    if profile:
+        pairs = profiling.correlation_matrix(raw, CLEAN_COLUMNS)
+        parts += [raw_reports(rows), pairs.select(F.lit("correlation").alias("report"), F.col("col_a").alias("item"), F.col("col_b").alias("metric"), F.col("corr").alias("value"))]
+    return write(reduce(DataFrame.unionAll, parts), f"{out}/reports")
+
+
 def galaxy_redshifts(spark: SparkSession, root: str, radius_arcsec: float = 3.0) -> DataFrame:
     """The redshift of labelled galaxies, from the nearest delivered catalogue row on the sky."""
     galaxies = labels.unique_labels(morphology_labels(spark, root)).select("dr7objid", "gz2_class", "ra", "dec")
@@ -115,6 +170,16 @@ def galaxy_redshifts(spark: SparkSession, root: str, radius_arcsec: float = 3.0)
     return found.select("dr7objid", "gz2_class", "obj_ID", "separation_arcsec", "class_text", "redshift")
 
 
+def catalog_sources(spark: SparkSession, root: str, radius_arcsec: float = 3.0, out: str | None = None) -> DataFrame:
+    """Which objects of both deliveries, stored and CSV, are the same source on the sky under several IDs.
+
+    A split by source_id instead of obj_ID keeps every source out of either training or test data.
+    """
+    positions = [d.select("obj_ID", "alpha", "delta") for d in (catalog(spark, root), csv_catalog(spark, root))]
+    found = matching.same_sources(positions[0].unionAll(positions[1]), "obj_ID", radius_arcsec)
+    return write(found, out or fresh_dir(spark, "catalog_sources"))
+
+
 # --- images ---------------------------------------------------------------------------------------
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,16 @@ def photo_z_forest(spark: SparkSession, root: str, out: str | None = None) -> Da
     return pred
 
 
+def photo_z_impact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How much each feature contributes to the redshift forest's accuracy on the test objects."""
+    out = out or fresh_dir(spark, "photo_z_impact")
+    photo_z_forest(spark, root, out)
+    model = RandomForestRegressionModel.load(f"{out}/model")
+    test = spark.read.parquet(f"{out}/scaled").where("split = 'test'")
+    models.feature_impact(model, test).write.mode("overwrite").parquet(f"{out}/impact")
+    return spark.read.parquet(f"{out}/impact")
+
+
 def labelled_family_split(spark: SparkSession, root: str, share: float = 0.2, seed: int = 42) -> DataFrame:
     """(asset_id, family, split) for labelled images of the E, S and A families."""
     idx = labelled_index(spark, root).where(F.col("family").isin(*FAMILIES)).select("asset_id", "family").distinct()
