@@ -313,9 +313,11 @@ def _crop(row):
     ]
 
 
-def crop_to_object(files: DataFrame) -> DataFrame:
+def crop_to_object(files: DataFrame, with_path: bool = False) -> DataFrame:
     """Each used image cut to the 1.5x square window around its largest bright region (RGB)."""
     src = usable_files(files).select("asset_id", "path", "content")
+    if with_path:
+        return map_files(src, _crop, T.StructType([T.StructField("path", T.StringType()), *CROP_SCHEMA]), ("path", "asset_id"))
     return map_files(src, _crop, CROP_SCHEMA, ("asset_id",))
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsieve.functions import pixels
-from starsieve.functions.columns import first_char
 from starsieve.operators.images import CROP_SCHEMA, join_listed, map_files
-from starsieve.operators.labels import unique_labels, unique_mapping
+from starsieve.operators.labels import tagged_assets
 from starsieve.sources.tables import read_image_folder
 
 MEANS = ["mean_red", "mean_green", "mean_blue"]
@@ -70,6 +69,4 @@ def crop_files(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame
 
 def labelled(listing: DataFrame, mapping: DataFrame, labels: DataFrame) -> DataFrame:
     """Whole files with objid and family; both are null for a file without a non-empty tag."""
-    tags = unique_labels(labels).where(F.length("gz2_class") > 0).select(F.col("dr7objid").alias("objid"), first_char("gz2_class").alias("family"))
-    tagged = unique_mapping(mapping).select("asset_id", "objid").join(tags, "objid")
-    return listing.where("status = 'whole'").join(tagged, "asset_id", "left")
+    return listing.where("status = 'whole'").join(tagged_assets(mapping, labels), "asset_id", "left")

@@ -7,11 +7,19 @@ Images reach labels through two equi-joins: file stem = asset_id, then objid = d
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starsieve.functions.columns import asset_id_from_path, first_char
 from starsieve.functions.ranking import with_global_position
+from starsieve.operators.features import with_split
+from starsieve.session import work_dir
+
+# Morphology families a classifier learns: smooth, features or disk, star or artifact.
+FAMILIES = ("E", "S", "A")
 
 
 def distinct_labels(labels: DataFrame, column: str = "gz2_class", key: str = "dr7objid") -> DataFrame:
@@ -64,6 +72,31 @@ def attach_labels(files: DataFrame, mapping: DataFrame, labels: DataFrame) -> Da
     )
 
 
+def tagged_assets(mapping: DataFrame, labels: DataFrame) -> DataFrame:
+    """(asset_id, objid, family) of the assets whose object has a non-empty tag."""
+    tags = unique_labels(labels).where(F.length("gz2_class") > 0).select(F.col("dr7objid").alias("objid"), first_char("gz2_class").alias("family"))
+    return unique_mapping(mapping).select("asset_id", "objid").join(tags, "objid").select("asset_id", "objid", "family")
+
+
+def split_by_galaxy(files: DataFrame, share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Add split and weight to labelled files (objid, family, ...), a stored table.
+
+    Of each family's galaxies, exactly the share, rounded up, is test, with all of their files; which ones
+    depends only on the galaxies and the seed. Training files have a weight that gives every family the same
+    sum and a mean of 1; test files have none. Each family takes one pass: they should be few.
+    """
+    work_dir(files.sparkSession)
+    galaxies = files.select("objid", "family").distinct().checkpoint()
+    families = [r.family for r in galaxies.select("family").distinct().orderBy("family").collect()]
+    parts = [with_split(galaxies.where(F.col("family") == name), share, seed, "objid").select("objid", "split") for name in families]
+    split = files.join(reduce(DataFrame.unionAll, parts), "objid") if parts else files.withColumn("split", F.lit(None).cast("string"))
+    sizes = split.where("split = 'train'").groupBy("family").agg(F.count(F.lit(1)).alias("_n"))
+    every = Window.partitionBy(F.lit(1))
+    weights = sizes.select("family", F.lit("train").alias("split"), (F.sum("_n").over(every) / F.count("_n").over(every) / F.col("_n")).alias("weight"))
+    # One row per family.
+    return split.join(F.broadcast(weights), ["family", "split"], "left")
+
+
 def join_audit(files: DataFrame, mapping: DataFrame, labels: DataFrame) -> DataFrame:
     """What the image-to-label join drops, in one row of counts."""
     f = counted_files(files)

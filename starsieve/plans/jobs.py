@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from starsieve.functions.columns import CLASS_MAPPING
 from starsieve.operators import cleaning, features, images, jpegs, labels, matching, profiling
+from starsieve.operators.labels import FAMILIES
 from starsieve.plans.catalog import CLEAN_COLUMNS, catalog, catalog_as_stored
 from starsieve.plans.images import asset_map, image_files, morphology_labels
 from starsieve.session import finished_versions, fresh_dir, table_path
@@ -232,3 +233,35 @@ def labelled_crops(spark: SparkSession, folder: str, mapping: DataFrame, labs: D
     kept = images.join_listed(crops, judged.where("status is null").select("place", "objid", "family"), "place", "inner")
     columns = ["asset_id", "objid", "family", "height", "width", *jpegs.MEANS, "has_object", "row_start", "row_end", "col_start", "col_end", "data"]
     return write(kept.select(*columns), f"{out}/crops")
+
+
+def morphology_sets(spark: SparkSession, files: DataFrame, jpeg_folder: str, mapping: DataFrame, labs: DataFrame, out: str | None = None) -> DataFrame:
+    """Training and test sets of labelled galaxies from PNG cutouts and a folder of JPEG files.
+
+    Returns path, asset_id, objid, family, split and weight per file. Written tables: index (the same), sets
+    (with each file's object crop, by split), report (files and galaxies per family and split) and files_out
+    (files left out, by folder and cause).
+    """
+    out = out or fresh_dir(spark, "morphology_sets")
+    labelled_crops(spark, jpeg_folder, mapping, labs, f"{out}/jpeg")
+    stored = lambda name: spark.read.parquet(f"{out}/{name}")
+    window = ["has_object", "row_start", "row_end", "col_start", "col_end", "data"]
+    write(images.crop_to_object(files, with_path=True), f"{out}/png/crops")
+    tagged = stored("png/crops").select("path", "asset_id").join(labels.tagged_assets(mapping, labs), "asset_id", "left")
+    write(tagged.select("path", "asset_id", "objid", "family"), f"{out}/png/tagged")
+    places = stored("jpeg/all_crops").select("place", "asset_id").join(stored("jpeg/judged").where("status is null"), "place")
+    found = stored("png/tagged").where("family is not null").unionAll(places.select("place", "asset_id", "objid", "family"))
+    labelled = write(found, f"{out}/labelled")
+    known = F.col("family").isin(*FAMILIES)
+    index = write(labels.split_by_galaxy(labelled.where(known)).select("path", "asset_id", "objid", "family", "split", "weight"), f"{out}/index")
+    crops = stored("png/crops").select("path", *window).unionAll(stored("jpeg/all_crops").select("place", *window))
+    write(images.join_listed(crops, index, "path", "inner"), f"{out}/sets", ["split"])
+    write(index.groupBy("family", "split").agg(F.count(F.lit(1)).alias("n_files"), F.count_distinct("objid").alias("n_galaxies")), f"{out}/report")
+    left_out = [
+        images.skipped_files(files).select(F.lit("png").alias("folder"), "cause", "n_files"),
+        stored("png/tagged").where("family is null").agg(F.lit("png"), F.lit("unlabelled"), F.count(F.lit(1))),
+        stored("jpeg/files_out").select(F.lit("jpeg"), "cause", "n_files"),
+        labelled.where(~known).agg(F.lit("both"), F.lit("other family"), F.count(F.lit(1))),
+    ]
+    write(reduce(DataFrame.unionAll, left_out).where("n_files > 0"), f"{out}/files_out")
+    return index

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.operators import features, images, models
+from starsieve.operators.labels import FAMILIES
 from starsieve.plans.catalog import catalog
 from starsieve.plans.images import image_files, labelled_index
 from starsieve.session import fresh_dir
 
-# Morphology families a classifier learns: smooth, features or disk, star or artifact.
-FAMILIES = ("E", "S", "A")
-
 
 def photo_z_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-filter least-squares redshift lines fitted on train rows and scored on test rows."""

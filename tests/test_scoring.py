@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 
+from starsieve.operators import models
 from starsieve.plans import streams
 from starsieve.session import fresh_dir, table_path
 from starsieve.streaming import scoring
@@ -24,3 +27,20 @@ def test_new_objects_are_scored_once_and_restarts_change_nothing(spark, sf001):
     assert report.n_test > 1000 and report.rmse <= 0.7 * report.rmse_baseline
     again = {r.obj_ID: tuple(r) for r in scoring.train_and_score(spark, table_path(sf001, "photo_catalog"), out).collect()}
     assert again == got
+
+
+def test_feature_impact(spark):
+    """The feature that the target follows matters, and a constant one doesn't at all."""
+    rng = random.Random(1)
+    rows = [(k, "test" if k % 4 == 0 else "train", rng.random() if k % 50 else None, rng.random(), 0.5) for k in range(1200)]
+    rows = [(*r, None if r[0] % 100 == 8 else 3 * (r[2] or 0.0)) for r in rows]
+    table = spark.createDataFrame(rows, "obj_ID long, split string, a double, b double, c double, redshift double")
+    model, predictions = models.forest_regression(table, ["a", "b", "c"], num_trees=20, max_depth=10)
+    test = table.where("split = 'test'")
+    found = {r.feature: r for r in models.feature_impact(model, test, ["a", "b", "c"]).collect()}
+    assert {r.n_test for r in found.values()} == {sum(r[1] == "test" and r[5] is not None for r in rows)}
+    error = models.regression_report(predictions, table.where("split = 'train'")).first().rmse
+    assert all(abs(r.rmse - error) < 1e-9 for r in found.values())
+    assert found["a"]["rank"] == 1 and found["a"].increase > max(0.25, 5 * abs(found["b"].increase))
+    assert found["c"].increase == 0
+    assert {r.n_test for r in models.feature_impact(model, test.limit(0), ["a", "b", "c"]).collect()} == {0}
