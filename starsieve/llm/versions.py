@@ -1,6 +1,7 @@
 """Fingerprints of texts that tell which paragraphs two versions differ in: invertible Bloom lookup tables.
 
-A text is cut into paragraphs: lines, of which long ones end after a sentence. Each distinct
+A text is cut into short paragraphs: lines, of which long ones end after some eight words, so that texts
+of a few sentences can be told apart, too. Each distinct
 paragraph's 64-bit digest goes into three cells of a table; a cell holds the number of digests in it,
 their exclusive or, and that of their check sums. Subtracting two tables cell by cell leaves the
 digests that only one text has. A cell with a single digest gives it away; taking it out of its other
@@ -17,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PARAGRAPH = r"[^\n]{1,160}[^\n.!?]*[.!?]*"
+# About eight words, up to the end of a word or a full-width mark.
+PARAGRAPH = r"[^\n]{1,48}[^\n\s。，！？；]*[ \t。，！？；]*"
 WIDTH = 8  # cells in each third of the smallest table
 ROUNDS = 20
 
