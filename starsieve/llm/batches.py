@@ -57,3 +57,11 @@ def extended(docs: DataFrame, added: str) -> tuple[DataFrame, StructType]:
     names = {name.lower() for name in new.names}
     docs = docs.drop(*[c for c in docs.columns if c.lower() in names])
     return docs, StructType(docs.schema.fields + new.fields)
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name that docs doesn't have yet, whatever its case: name, after as many underscores as it takes."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

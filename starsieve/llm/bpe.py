@@ -4,7 +4,8 @@ A text is split by a pattern, and each match is encoded on its own. Over the byt
 a segment tree whose leaves hold the rank of the pair that starts there; each node keeps the lowest
 rank below it and, among equals, the leftmost. The root names the next merge, which changes three
 leaves and their ancestors. Matches of similar length share one array of trees, so that one NumPy
-step merges a pair in each of them.
+step merges a pair in each of them. In long matches one step merges all pairs of the lowest rank, which
+the tree finds from the root down.
 
 A null or empty text has no ids.
 """
@@ -38,6 +39,7 @@ class BytePairs:
 
     LIMIT = 500_000
     CELLS = 1 << 20
+    LONG = 256  # bytes from which on a match merges all pairs of the lowest rank at once
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.pattern = regex.compile(pattern)
@@ -83,9 +85,34 @@ class BytePairs:
                 node = node >> 1
                 tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
 
-        row = np.flatnonzero(tree[:, 1] < NONE)
-        while len(row):
-            rank, at = np.divmod(tree[row, 1], width)
+        def lowest(row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """All pairs of each row's lowest rank that merging from the left would take one after the other."""
+            rank, node = tree[row, 1] // width, np.ones(len(row), np.int64)
+            for _ in range(width.bit_length() - 1):
+                row, rank, node = np.repeat(row, 2), np.repeat(rank, 2), np.stack([2 * node, 2 * node + 1], axis=1).ravel()
+                held = tree[row, node] // width == rank
+                row, rank, node = row[held], rank[held], node[held]
+            at, place = node - width, np.arange(len(row))
+            # Of pairs that overlap, every second one is left when its turn comes.
+            chained = np.append(False, (row[1:] == row[:-1]) & (after[row[:-1], at[:-1]] == at[1:]))
+            free = (place - np.maximum.accumulate(np.where(chained, 0, place))) % 2 == 0
+            row, rank, at = row[free], rank[free], at[free]
+            # A merge that makes a pair of a lower rank is the last for now: that pair comes first.
+            following = after[row, after[row, at]]
+            joined = np.append(False, (row[1:] == row[:-1]) & (following[:-1] == at[1:]))
+            previous = before[row, at]
+            left = np.where(joined, rank, token[row, previous])
+            made = np.minimum(self._rank(rank, token[row, following]), np.where(previous >= 0, self._rank(left, rank), NONE))
+            lower = np.cumsum(made < rank) - (made < rank)
+            head = np.append(True, row[1:] != row[:-1])
+            kept = lower == lower[np.maximum.accumulate(np.where(head, np.arange(len(row)), 0))]
+            return row[kept], rank[kept], at[kept]
+
+        active = np.flatnonzero(tree[:, 1] < NONE)
+        while len(active):
+            row, (rank, at) = active, np.divmod(tree[active, 1], width)
+            if width > self.LONG:
+                row, rank, at = lowest(active)
             gone = after[row, at]
             following = after[row, gone]
             token[row, at], alive[row, gone] = rank, False
@@ -95,7 +122,7 @@ class BytePairs:
             previous = before[row, at]
             has = previous >= 0
             update(row[has], previous[has], key(self._rank(token[row[has], previous[has]], rank[has]), previous[has]))
-            row = row[tree[row, 1] < NONE]
+            active = active[tree[active, 1] < NONE]
         ids = token[:, :width][alive].astype("<u4").tobytes()
         ends = 4 * np.cumsum(alive.sum(axis=1))
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]

@@ -11,7 +11,7 @@ that they cover. Where these differ between places, as at the ends of a repeated
 is compared by its own hash.
 
 Null and empty texts stay as they are. Rows without a key are never changed. Documents with equal
-keys are told apart by nothing, so keys should be unique.
+keys are told apart by nothing, so keys should be unique. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.batches import extended, mix, pieces
-from starsieve.session import ship_package
+from starsieve.llm.batches import extended, mix, pieces, unused
+from starsieve.session import fresh_dir, ship_package
 
 BASE = 0x9E3779B97F4A7C15
 BACK = pow(BASE, -1, 1 << 64)
@@ -130,45 +130,53 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", gram_
             columns = {"mark": marks, "covered": covered, "k": batch.column("k").to_numpy()[row], "start": (first - before[row]).astype(np.int32), "n": number.astype(np.int32)}
             yield pa.RecordBatch.from_pydict({name: pa.array(x) for name, x in columns.items()})
 
-    # Whether the place of a row has an earlier one among those with the same values, which it doesn't overlap.
-    def again(*same: str) -> Column:
-        first = F.first(F.struct("k", "start")).over(Window.partitionBy(*same).orderBy("k", "start").rowsBetween(Window.unboundedPreceding, 0))
-        return (F.col("k") > first["k"]) | (F.col("start") >= first["start"] + least_words)
+    def stored(rows: DataFrame) -> DataFrame:
+        path = fresh_dir(docs.sparkSession, "places")
+        rows.write.parquet(path)
+        return docs.sparkSession.read.parquet(path)
+
+    # Values are combined before they are shuffled and then joined back, as Spark splits the hot keys of a join.
+    def compared(places: DataFrame, same: str) -> DataFrame:
+        """places with again: whether there is an earlier one with the same value, which it doesn't overlap."""
+        first = places.groupBy(same).agg(F.min(F.struct("k", "start")).alias("first"))
+        later = (F.col("k") > F.col("first.k")) | (F.col("start") >= F.col("first.start") + least_words)
+        return places.join(first, same).withColumn("again", later)
 
     whole = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("k"), F.col(text).alias("text"))
-    near = Window.partitionBy("mark")
-    places = whole.mapInArrow(scan, "mark long, covered long, k long, start int, n int")
-    places = places.withColumns({"places": F.count("*").over(near), "differ": F.min("covered").over(near) != F.max("covered").over(near)}).where("places > 1")
-    places = places.withColumn("again", again("mark", "covered")).where("again or differ").select("k", "start", "n", "again").checkpoint()
+    places = stored(whole.mapInArrow(scan, "mark long, covered long, k long, start int, n int"))
+    marks = places.groupBy("mark").agg(F.count("*").alias("places"), (F.min("covered") != F.max("covered")).alias("differ")).where("places > 1")
+    shared = stored(places.join(marks, "mark").select("covered", "k", "start", "n", "differ"))
+    places = stored(compared(shared, "covered").where("again or differ").select("k", "start", "n", "again"))
 
     # Both joins below take all columns of the same shuffled rows, so that the texts are shuffled once.
-    spread = docs.withColumn("_key", F.col(key).cast("long")).repartition("_key")
+    own, listed, other = (unused(docs, name) for name in ("_key", "_runs", "_k"))
+    spread = docs.withColumn(own, F.col(key).cast("long")).repartition(own)
 
     def with_runs(runs: DataFrame) -> DataFrame:
-        listed = runs.groupBy(F.col("k").alias("_k")).agg(F.collect_list(F.struct("start", "stop")).alias("_runs"))
-        return spread.join(listed, F.col("_key") == F.col("_k"), "left").drop("_k")
+        by_key = runs.groupBy(F.col("k").alias(other)).agg(F.collect_list(F.struct("start", "stop")).alias(listed))
+        return spread.join(by_key, F.col(own) == F.col(other), "left").drop(other)
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
-            batch = batch.filter(pc.is_valid(batch.column("_runs")))
+            batch = batch.filter(pc.is_valid(batch.column(listed)))
             hashes, before = hashed_words(batch.column(text))
-            of, runs = pc.list_parent_indices(batch.column("_runs")).to_numpy(), pc.list_flatten(batch.column("_runs"))
+            of, runs = pc.list_parent_indices(batch.column(listed)).to_numpy(), pc.list_flatten(batch.column(listed))
             first, last = (runs.field(k).to_numpy().astype(np.int64) for k in (0, 1))
             number = last - first - least_words + 1
             row = np.repeat(of, number)
             start = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number - first, number)
             window = start + before[row]
-            columns = {"hash": run_hashes(hashes, window, window + least_words).view(np.int64), "k": batch.column("_key").to_numpy(zero_copy_only=False)[row], "start": start.astype(np.int32)}
+            columns = {"hash": run_hashes(hashes, window, window + least_words).view(np.int64), "k": batch.column(own).to_numpy(zero_copy_only=False)[row], "start": start.astype(np.int32)}
             yield pa.RecordBatch.from_pydict({name: pa.array(x) for name, x in columns.items()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
-            texts, deleted = without(batch.column(text), batch.column("_runs"))
+            texts, deleted = without(batch.column(text), batch.column(listed))
             new = {text: texts, "deleted_words": pa.array(deleted, pa.int32())}
             yield pa.RecordBatch.from_pydict({n: new[n] if n in new else batch.column(n) for n in schema.names})
 
     stop = F.col("start") + F.col("n") - 1 + least_words
     runs = places.select("k", "start", stop.alias("stop"), "again")
-    windows = with_runs(runs.where("not again")).mapInArrow(single, "hash long, k long, start int").withColumn("again", again("hash"))
-    windows = windows.where("again").select("k", "start", (F.col("start") + least_words).alias("stop"))
+    windows = stored(with_runs(runs.where("not again")).mapInArrow(single, "hash long, k long, start int"))
+    windows = compared(windows, "hash").where("again").select("k", "start", (F.col("start") + least_words).alias("stop"))
     return with_runs(runs.where("again").select("k", "start", "stop").union(windows)).mapInArrow(cut, schema)

@@ -31,7 +31,8 @@ ITEM = 4  # bytes of a token id
 class WordTokens(dict):
     """Token ids of white-space separated words, as bytes; remembers a bounded number of words.
 
-    The tokenizer splits at white space and drops it, so a text's ids are those of its words.
+    The tokenizer splits at white space and drops it, so a text's ids are those of its words. Before that
+    it takes out the strings of its added tokens, such as end marks, as they stand in the text.
     """
 
     SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -44,6 +45,8 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.ids = [k.to_bytes(ITEM, "little") for k in range(self.tokenizer.get_vocab_size())]
+        self.added = {token.content: self.ids[k] for k, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
         # Bytes as printable characters: visible Latin-1 characters stand for themselves, the others follow from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -71,6 +74,12 @@ class WordTokens(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > self.LIMIT:
             self.clear()
+        if any(mark in text for mark in self.added):
+            parts = self.marks.split(text)
+            return b"".join([self.added[part] if k % 2 else self._words(part) for k, part in enumerate(parts)])
+        return self._words(text)
+
+    def _words(self, text: str) -> bytes:
         # str.split also splits at four control characters that the tokenizer keeps.
         odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
         return b"".join(map(self.__getitem__, filter(None, self.SPACE.split(text)) if odd else text.split()))

@@ -124,6 +124,22 @@ def test_byte_bpe_matches_tiktoken(docs, texts, folder):
         assert found[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_byte_bpe_of_long_words(folder):
+    import tiktoken
+
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = bpe.read_ranks(file.read().split(b"\n"))
+    rng = random.Random(2)
+    # In these made-up vocabularies a merge can make a pair of a lower rank.
+    single = [bytes([b]) for b in range(256)]
+    odd = [{t: i for i, t in enumerate([*single, *dict.fromkeys(bytes(rng.choices(b"abc", k=rng.randint(2, 5))) for _ in range(30))])} for _ in range(40)]
+    for some in [ranks, *odd]:
+        plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=some, special_tokens={})
+        texts = ["".join(rng.choices(letters, k=n)) for letters in ("abc", "a", "theandingé中") for n in (300, 1000)]
+        for text, ids in zip(texts, bpe.BytePairs(some).encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)
+
+
 def test_toxicity_grades(spark):
     # The insults are made up for the test.
     rng = random.Random(5)
@@ -161,6 +177,15 @@ def test_packing(docs, texts, folder):
     assert (ordered.groupby("sequence_id").length.cumsum() - ordered.length == ordered.offset).all()
 
 
+def test_added_tokens_in_texts(folder):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(folder, "word_bpe_49k.json")
+    plain, words = Tokenizer.from_file(path), packing.WordTokens(path)
+    for text in ("a<|endoftext|>b", "<|startoftext|><|endoftext|>", "it'<|endoftext|>s  \n", "a\u0301<|endoftext|>\u0301", "no <|EndOfText|> mark"):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_repeated_passages(docs, texts):
     rows = {r["doc_id"]: r for r in lines.drop_repeats(docs).collect()}
     assert len(rows) == len(texts)
@@ -207,6 +232,14 @@ def test_passages_around_a_more_common_one(spark):
     assert {r["doc_id"]: r["text"] for r in lines.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == left
 
 
+def test_repeated_passages_keep_other_columns(spark):
+    passage = " ".join(f"w{k}" for k in range(60))
+    rows = [(i, f"own{i} {passage}", -i, [i], None) for i in range(4)]
+    found = lines.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string, _key int, _RUNS array<int>, k string"))
+    assert found.columns == ["doc_id", "text", "_key", "_RUNS", "k", "deleted_words"]
+    assert sorted(tuple(r) for r in found.collect()) == [(i, f"own{i} " + passage * (i == 0), -i, [i], None, 60 * (i > 0)) for i in range(4)]
+
+
 def test_near_duplicates(spark, docs, texts):
     rng = random.Random(8)
     base = prose(rng, "en", 150).split()
