@@ -31,6 +31,7 @@ BASE = 0x9E3779B97F4A7C15
 BACK = pow(BASE, -1, 1 << 64)
 BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 BLOCK = 1 << 17  # words hashed at a time
+HOT = 1000  # a value that more than one in HOT places have is joined by broadcast
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -135,17 +136,26 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", gram_
         rows.write.parquet(path)
         return docs.sparkSession.read.parquet(path)
 
-    # Values are combined before they are shuffled and then joined back, as Spark splits the hot keys of a join.
+    def with_values(places: DataFrame, values: DataFrame, same: str) -> DataFrame:
+        """places joined with values, one row per value and its number of places, without a task for each hot value.
+
+        At most HOT values can have more than one in HOT of all places. They are broadcast; the others are shuffled.
+        """
+        least = places.count() / HOT
+        hot = F.broadcast(values.where(F.col("places") > least))
+        others = places.join(hot.select(same), same, "left_anti").join(values.where(F.col("places") <= least), same)
+        return places.join(hot, same).unionByName(others)
+
     def compared(places: DataFrame, same: str) -> DataFrame:
         """places with again: whether there is an earlier one with the same value, which it doesn't overlap."""
-        first = places.groupBy(same).agg(F.min(F.struct("k", "start")).alias("first"))
+        first = places.groupBy(same).agg(F.count("*").alias("places"), F.min(F.struct("k", "start")).alias("first"))
         later = (F.col("k") > F.col("first.k")) | (F.col("start") >= F.col("first.start") + least_words)
-        return places.join(first, same).withColumn("again", later)
+        return with_values(places, first, same).withColumn("again", later)
 
     whole = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("k"), F.col(text).alias("text"))
     places = stored(whole.mapInArrow(scan, "mark long, covered long, k long, start int, n int"))
     marks = places.groupBy("mark").agg(F.count("*").alias("places"), (F.min("covered") != F.max("covered")).alias("differ")).where("places > 1")
-    shared = stored(places.join(marks, "mark").select("covered", "k", "start", "n", "differ"))
+    shared = stored(with_values(places, marks, "mark").select("covered", "k", "start", "n", "differ"))
     places = stored(compared(shared, "covered").where("again or differ").select("k", "start", "n", "again"))
 
     # Both joins below take all columns of the same shuffled rows, so that the texts are shuffled once.
