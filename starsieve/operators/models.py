@@ -24,7 +24,7 @@ from starsieve.functions import png
 from starsieve.functions.columns import MAGNITUDES
 from starsieve.functions.ranking import with_global_position
 from starsieve.operators.features import FEATURES, TARGET
-from starsieve.operators.images import map_files
+from starsieve.operators.images import map_files, named
 
 # --- photometric redshift -----------------------------------------------------------------------
 
@@ -167,15 +167,19 @@ def _resample(window: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _patch(row):
+def _examine(row):
     status, img = png.decode(row["content"])
     if status != png.OK:
-        return []
+        return [{"status": status, "pixels": None}]
     seg = pixels.segment(img)
     r0, r1, c0, c1 = seg["window"]
     rgb = pixels.as_rgb(img)
     window = rgb[r0:r1, c0:c1, :] if (r1 > r0 and c1 > c0) else rgb
-    return [{"pixels": (_resample(window, PATCH) / 255.0).ravel()}]
+    return [{"status": status, "pixels": (_resample(window, PATCH) / 255.0).ravel()}]
+
+
+def _patch(row):
+    return [{"pixels": r["pixels"]} for r in _examine(row) if r["status"] == png.OK]
 
 
 def crop_patches(usable: DataFrame) -> DataFrame:
@@ -183,6 +187,12 @@ def crop_patches(usable: DataFrame) -> DataFrame:
     return map_files(usable.select("asset_id", "path", "content"), _patch, PATCH_SCHEMA, ("asset_id",))
 
 
+def examined_patches(files: DataFrame) -> DataFrame:
+    """(path, modificationTime, asset_id, status, pixels) of every file; only decodable ones have pixels."""
+    schema = T.StructType().add("path", "string").add("modificationTime", "timestamp").add("status", "string").add(PATCH_SCHEMA["pixels"])
+    return named(map_files(files.select("path", "modificationTime", "content"), _examine, schema, ("path", "modificationTime")))
+
+
 def pca_features(patches: DataFrame, fit_on: DataFrame | None = None, k: int = 20):
     """Principal components of the patches (fitted on ``fit_on`` rows, all rows by default)."""
     vec = patches.withColumn("_v", array_to_vector("pixels"))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsieve.operators import labels
+from starsieve.plans.images import asset_map, morphology_labels
 from starsieve.session import fresh_dir, table_path
-from starsieve.streaming import ingest, scoring
+from starsieve.streaming import ingest, morphology, scoring
 
 
 def catalog_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -32,3 +34,9 @@ def intensity_totals(spark: SparkSession, root: str, out: str | None = None) ->
 def photo_z_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Redshift predictions for objects first delivered in the later half, by a model of the earlier half."""
     return scoring.train_and_score(spark, table_path(root, "photo_catalog"), out or fresh_dir(spark, "photo_z_scores"))
+
+
+def morphology_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Families of galaxy images first delivered in the later half, by a classifier of the earlier half."""
+    families = labels.tagged_assets(asset_map(spark, root), morphology_labels(spark, root))
+    return morphology.train_and_score(spark, table_path(root, "image_files"), families, out or fresh_dir(spark, "morphology_scores"))
