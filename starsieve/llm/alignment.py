@@ -21,7 +21,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from starsieve.llm.batches import blocks
 from starsieve.session import fresh_dir, ship_package
 
 WORDS = re.compile(r"(?<=\S)(?= )")
-RUN = 1 << 18  # words whose links are sorted together
+RUN = 1 << 18  # words whose texts are stored as one row
 FILE_BITS = 10  # counts of pairs are stored by the first id, so many powers of two in a file
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -140,7 +139,9 @@ class Aligner:
         return out
 
 
-TEXTS = "block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digest array<string>"
+TEXTS = "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digest array<string>"
+# Readers hold a row group at a time, and a row has megabytes.
+STORED = {"compression": "zstd", "parquet.block.row.count.limit": 8}
 WORD_LISTS = "n_words array<int>, words array<int>, n_pairs array<int>, pairs array<int>, pair array<long>, documents array<int>"
 
 
@@ -161,37 +162,37 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int
     ship_package(spark)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, part = Aligner(byte_level, piece_model), TaskContext.get().partitionId()
-        for k, batch in enumerate(blocks(batches, "text", block)):
+        aligner = Aligner(byte_level, piece_model)
+        for batch in blocks(batches, "text", block):
             known: dict[str, int] = {}
             number = lambda w: known.setdefault(w, len(known))
             words = [np.fromiter(map(number, WORDS.split(" " + t)), np.int64) if t else np.zeros(0, np.int64) for t in batch.column("text").to_pylist()]
             found = aligner.align(list(known))
             words = [w if found.good[w].all() else w[:0] for w in words]
             lengths, every = np.fromiter(map(len, words), np.int64, len(words)), np.concatenate(words)
-            ends = np.cumsum(lengths)
-            sums = np.hstack([np.zeros((len(TOTALS), 1), np.int64), np.cumsum(found.totals[:, every], axis=1)])
-            totals = sums[:, ends] - sums[:, ends - lengths]
-            digests = [hashlib.sha256(";".join([found.groups[i] for i in w.tolist()]).encode()).hexdigest() if len(w) else "" for w in words]
-            n_pairs = found.totals[3]
-            pair, own = np.unique(np.concatenate([*found.pairs, np.zeros(0, np.int64)]), return_inverse=True)
-            # In how many texts of the block each pair is linked.
-            start_pairs, held = np.cumsum(n_pairs) - n_pairs, np.zeros(len(pair), np.int64)
-            texts = np.repeat(np.arange(len(words)), lengths)
-            for at in range(0, len(every), RUN):
-                # A text is never cut: the run goes on to the end of its last text.
-                low, high = (np.searchsorted(texts, texts[min(x, len(texts) - 1)], side="left") if x < len(texts) else len(texts) for x in (at, at + (RUN)))
-                some = every[low:high]
-                keys = np.sort(np.repeat(texts[low:high], n_pairs[some]) * max(len(pair), 1) + own[ranges(start_pairs[some], n_pairs[some])])
+            ends, n_pairs = np.cumsum(lengths), found.totals[3]
+            start_pairs, linked = np.cumsum(n_pairs) - n_pairs, np.concatenate([*found.pairs, np.zeros(0, np.int64)])
+            # A text is never cut: a run starts with the text that holds its first word.
+            firsts = np.unique(np.append(0, np.searchsorted(ends, np.arange(RUN, len(every), RUN), side="right")))
+            for low, high in zip(firsts.tolist(), [*firsts[1:].tolist(), len(words)], strict=True):
+                size, stop = lengths[low:high], ends[low:high] - (ends[low] - lengths[low])
+                here, run = np.unique(every[ends[low] - lengths[low] : ends[high - 1]], return_inverse=True)
+                sums = np.hstack([np.zeros((len(TOTALS), 1), np.int64), np.cumsum(found.totals[:, here][:, run], axis=1)])
+                totals = sums[:, stop] - sums[:, stop - size]
+                digests = [hashlib.sha256(";".join([found.groups[i] for i in w.tolist()]).encode()).hexdigest() if len(w) else "" for w in words[low:high]]
+                n = n_pairs[here]
+                pair, own = np.unique(linked[ranges(start_pairs[here], n)], return_inverse=True)
+                # In how many texts of the run each pair is linked.
+                keys = np.sort(np.repeat(np.repeat(np.arange(high - low), size), n[run]) * max(len(pair), 1) + own[ranges((np.cumsum(n) - n)[run], n[run])])
                 once = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-                held += np.bincount(once % max(len(pair), 1), minlength=len(pair))
-            long, short = pa.int64(), pa.int32()
-            columns = [pa.array([(part << 32) + k], long), _listed(batch.column("doc_id"), long), *[_listed(x, long) for x in totals], _listed(digests, pa.string())]
-            columns += [_listed(x, short) for x in (lengths, every, n_pairs, own)] + [_listed(pair, long), _listed(held, short)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "doc_id", *TOTALS, "digest", "n_words", "words", "n_pairs", "pairs", "pair", "documents"])
+                held = np.bincount(once % max(len(pair), 1), minlength=len(pair))
+                long, short = pa.int64(), pa.int32()
+                columns = [_listed(batch.column("doc_id")[low:high], long), *[_listed(x, long) for x in totals], _listed(digests, pa.string())]
+                columns += [_listed(x, short) for x in (size, run, n, own)] + [_listed(pair, long), _listed(held, short)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", *TOTALS, "digest", "n_words", "words", "n_pairs", "pairs", "pair", "documents"])
 
     path = fresh_dir(spark, "aligned")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, f"{TEXTS}, {WORD_LISTS}").write.option("compression", "zstd").parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, f"{TEXTS}, {WORD_LISTS}").write.options(**STORED).parquet(path)
     stored = spark.read.parquet(path)
 
     counts = stored.select(F.inline(F.arrays_zip("pair", "documents"))).groupBy("pair").agg(F.sum("documents").alias("n"))
@@ -210,7 +211,7 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                row = {c: batch.column(c).slice(k, 1).flatten() for c in batch.schema.names if c != "block"}
+                row = {c: batch.column(c).slice(k, 1).flatten() for c in batch.schema.names}
                 pair = row["pair"].to_numpy()
                 file = pair >> 32 + FILE_BITS
                 values = np.zeros((2, len(pair)), np.int64)

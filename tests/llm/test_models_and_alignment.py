@@ -81,6 +81,16 @@ def test_token_alignment(docs, texts):
     assert alignment.align_tokens(docs.limit(0), *paths).count() == 0
 
 
+def test_token_alignment_stores_short_rows(spark, docs, texts, tmp_path, monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    monkeypatch.setattr(alignment, "RUN", 100)
+    monkeypatch.setattr(alignment, "fresh_dir", lambda *_: f"file://{tmp_path}/aligned")
+    assert {r[0]: tuple(r)[1:] for r in alignment.align_tokens(docs, *paths).collect()} == aligned(texts, folder)
+    longest = max(len((t or "").split(" ")) for _, t in texts) + 1
+    assert spark.read.parquet(f"file://{tmp_path}/aligned").agg(F.max(F.size("words"))).first()[0] <= 100 + longest
+
+
 def scores(train: list[str | None], rows) -> dict:
     """Modified Kneser-Ney with dictionaries: tokens, known ones, and both log10 probabilities."""
     split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""]
