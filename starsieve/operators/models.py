@@ -201,14 +201,14 @@ def pca_features(patches: DataFrame, fit_on: DataFrame | None = None, k: int = 2
     return model, model.transform(vec)
 
 
-def svm_on_pca(labelled: DataFrame, patches: DataFrame, k: int = 20, reg: float = 0.01, max_iter: int = 30):
+def svm_on_pca(data: DataFrame, k: int = 20, reg: float = 0.01, max_iter: int = 30):
     """One-vs-rest linear SVM on standardised principal components, fitted on train images.
 
-    ``labelled`` holds (asset_id, family, split). The projection is fitted first; the projected
-    training rows (k numbers per image) are persisted while the three binary machines train in
-    parallel. Returns (feature model, classifier model, predictions of test images).
+    ``data`` holds (asset_id, family, split, pixels), best stored, as it is read several times.
+    The projection is fitted first; the projected training rows (k numbers per image) are persisted
+    while the three binary machines train in parallel. Returns (feature model, classifier model, predictions of test images).
     """
-    data = patches.join(labelled, "asset_id").withColumn("_v", array_to_vector("pixels"))
+    data = data.withColumn("_v", array_to_vector("pixels"))
     train = data.where(F.col("split") == "train")
     prep = Pipeline(
         stages=[

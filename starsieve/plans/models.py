@@ -58,10 +58,10 @@ def morphology_svm(spark: SparkSession, root: str, out: str | None = None) -> Da
     labelled_family_split(spark, root).write.mode("overwrite").parquet(f"{out}/labels")
     lab = spark.read.parquet(f"{out}/labels")
     usable = images.usable_files(images.of_assets(image_files(spark, root), lab))
-    patches = models.crop_patches(usable)
+    # Without the hint, pixels may be broadcast: the planner counts an array as one number.
+    patches = models.crop_patches(usable).join(lab.hint("merge"), "asset_id")
     patches.write.mode("overwrite").parquet(f"{out}/patches")
-    patches = spark.read.parquet(f"{out}/patches")
-    prep, svm, pred = models.svm_on_pca(lab, patches)
+    prep, svm, pred = models.svm_on_pca(spark.read.parquet(f"{out}/patches"))
     # Images that can't be decoded get the most common training family.
     train, test = lab.where("split = 'train'"), lab.where("split = 'test'").select("asset_id", "family")
     common = train.groupBy("family").count().orderBy(F.desc("count"), "family").first()["family"]

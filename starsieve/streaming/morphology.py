@@ -48,13 +48,13 @@ def train(files: DataFrame, families: DataFrame, out: str) -> None:
     models.examined_patches(before).write.mode("overwrite").parquet(f"{out}/examined")
     latest = latest_of_assets(stored.parquet(f"{out}/examined"))
     latest.select("asset_id").write.mode("overwrite").parquet(f"{out}/known_assets")
-    latest.join(families, "asset_id").select("asset_id", "family", "pixels").write.mode("overwrite").parquet(f"{out}/training_images")
+    # Without the hint, pixels may be broadcast: the planner counts an array as one number.
+    latest.join(families.hint("merge"), "asset_id").select("asset_id", "family", "pixels").write.mode("overwrite").parquet(f"{out}/training_images")
     training = stored.parquet(f"{out}/training_images")
     sizes = training.groupBy("family").count().orderBy(F.desc("count"), "family")
     sizes.write.mode("overwrite").parquet(f"{out}/training_families")
     if sizes.count() > 1:
-        labelled = training.select("asset_id", "family", F.lit("train").alias("split"))
-        projection, classifier, _ = models.svm_on_pca(labelled, training.select("asset_id", "pixels"))
+        projection, classifier, _ = models.svm_on_pca(training.withColumn("split", F.lit("train")))
         projection.write().overwrite().save(f"{out}/projection")
         classifier.write().overwrite().save(f"{out}/classifier")
     # Written last: its presence says that all of the above is complete.

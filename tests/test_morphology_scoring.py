@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starsieve.functions import png
-from starsieve.operators import images
+from starsieve.operators import images, models
 from starsieve.plans import streams
 from starsieve.plans.images import image_files
 from starsieve.session import fresh_dir
@@ -46,3 +46,12 @@ def test_without_labels_every_image_gets_the_same_family(spark, sf0001, tmp_path
     image_files(spark, sf0001).write.parquet(source)
     found = morphology.train_and_score(spark, source, none, fresh_dir(spark, "families"))
     assert found.where(F.col("family").isNotNull() | (F.col("predicted") != "E")).count() == 0 and found.count()
+
+
+def test_the_classifier_is_fitted_without_broadcasting_pixels(spark):
+    # Made-up pixels of 30 images.
+    rows = [(i, "ES"[i % 2], "test" if i > 20 else "train", [float(i * k % 7) for k in range(12)]) for i in range(30)]
+    data = spark.createDataFrame(rows, "asset_id long, family string, split string, pixels array<double>")
+    _, _, predicted = models.svm_on_pca(data, k=2, max_iter=2)
+    assert "Broadcast" not in predicted._jdf.queryExecution().executedPlan().toString()
+    assert predicted.count() == 9
