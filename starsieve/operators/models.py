@@ -78,12 +78,16 @@ def feature_vector(features=FEATURES) -> Column:
     return array_to_vector(F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in features]))
 
 
+def forest_parts(rows: int) -> int:
+    """Partitions to grow trees on: few, as each one sums up and shuffles statistics of every open node, however few its rows."""
+    return max(8, rows // 500_000)
+
+
 def fit_forest(train: DataFrame, features=FEATURES, target: str = TARGET, seed: int = 42, num_trees: int = 40, max_depth: int = 12):
     """Random forest on scaled rows with a known target; the same rows give the same trees."""
     train = train.where(F.col(target).isNotNull()).withColumn("features_vec", feature_vector(features))
     # Trees draw their rows by partition and position, so both follow from the data alone.
-    parts = max(8, train.count() // 100_000)
-    train = train.repartition(parts, "obj_ID").sortWithinPartitions("obj_ID")
+    train = train.repartition(forest_parts(train.count()), "obj_ID").sortWithinPartitions("obj_ID")
     return RandomForestRegressor(
         featuresCol="features_vec", labelCol=target, predictionCol="predicted", numTrees=num_trees, maxDepth=max_depth,
         seed=seed, subsamplingRate=1.0, featureSubsetStrategy="onethird",

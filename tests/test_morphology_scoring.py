@@ -55,3 +55,7 @@ def test_the_classifier_is_fitted_without_broadcasting_pixels(spark):
     _, _, predicted = models.svm_on_pca(data, k=2, max_iter=2)
     assert "Broadcast" not in predicted._jdf.queryExecution().executedPlan().toString()
     assert predicted.count() == 9
+
+
+def test_forests_grow_on_few_partitions():
+    assert [models.forest_parts(n) for n in (10, 900_000, 5_000_000)] == [8, 8, 10]
