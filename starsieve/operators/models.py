@@ -91,6 +91,9 @@ def fit_forest(train: DataFrame, features=FEATURES, target: str = TARGET, seed:
     return RandomForestRegressor(
         featuresCol="features_vec", labelCol=target, predictionCol="predicted", numTrees=num_trees, maxDepth=max_depth,
         seed=seed, subsamplingRate=1.0, featureSubsetStrategy="onethird",
+        # Each row's place in every tree is kept from level to level, instead of walking down from the root
+        # again. At most max_depth steps follow one another, so they need no checkpoint.
+        cacheNodeIds=True, checkpointInterval=-1,
     ).fit(train)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import duckdb
+from pyspark.ml.regression import RandomForestRegressor
 
 from starsieve.operators import models
 from starsieve.plans import streams
@@ -44,3 +45,17 @@ def test_feature_impact(spark):
     assert found["a"]["rank"] == 1 and found["a"].increase > max(0.25, 5 * abs(found["b"].increase))
     assert found["c"].increase == 0
     assert {r.n_test for r in models.feature_impact(model, test.limit(0), ["a", "b", "c"]).collect()} == {0}
+
+
+def test_forests_keep_the_place_of_each_row(spark):
+    """Growing a level doesn't walk down every tree from its root, and gives the trees that walking gives."""
+    rng = random.Random(2)
+    rows = [(k, rng.random(), rng.random()) for k in range(600)]
+    train = spark.createDataFrame([(*r, r[1] + r[2] ** 2) for r in rows], "obj_ID long, a double, b double, redshift double")
+    model = models.fit_forest(train, ["a", "b"], num_trees=3, max_depth=6)
+    assert model.getCacheNodeIds()
+    placed = train.withColumn("features_vec", models.feature_vector(["a", "b"])).repartition(models.forest_parts(600), "obj_ID").sortWithinPartitions("obj_ID")
+    walked = RandomForestRegressor(
+        featuresCol="features_vec", labelCol="redshift", numTrees=3, maxDepth=6, seed=42, subsamplingRate=1.0, featureSubsetStrategy="onethird"
+    ).fit(placed)
+    assert [t.toDebugString.split("\n")[1:] for t in model.trees] == [t.toDebugString.split("\n")[1:] for t in walked.trees]
