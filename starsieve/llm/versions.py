@@ -43,21 +43,27 @@ def _place(digest: Column, third: int, width: Column) -> Column:
     return F.pmod(F.shiftrightunsigned(digest, 21 * third), width)
 
 
-def _cells(items: Column, digest: Callable[[Column], Column], width: Column, cell: Callable[[Column, Column], Column]) -> Column:
-    """The three thirds of a table, one after the other: cell(items in it, its number) for each cell.
+def _cells(items: Column, digest: Callable[[Column], Column], width: Column, numbers: Column, empty: Callable[[Column], Column], cell: Callable[[Column, Column], Column]) -> Column:
+    """The cells with these rising numbers, in a table of three thirds that lie one after the other.
 
-    Items are first dealt to groups of cells, so that a cell looks through few of them.
+    cell(items in it, its index) gives one that holds items, empty(index) one without. Items are put in order
+    by the cell that they fall into, behind a border for each cell, so that every item is looked at only in
+    its own cells. A mark is the cell's number and, in the lower half, the item's position from 1, or 0 for a border.
     """
+    low = F.lit((1 << 32) - 1)
+    marks = lambda third: F.transform(items, lambda x, i: F.shiftleft(_place(digest(x), third, width) + width * third, 32) + i + 1)
+    ordered = F.sort_array(F.concat(*map(marks, range(3)), F.transform(numbers, lambda at: F.shiftleft(at, 32))))
 
-    def third(k: int, size: Column) -> Column:
-        placed = F.transform(items, lambda x: F.struct(_place(digest(x), k, width).alias("at"), x.alias("item")))
-        held = lambda some, at: F.filter(some, lambda x: x["at"] == at)
-        group = lambda first, some: F.transform(F.sequence(first, F.least(first + size, width) - 1), lambda at: _let(held(some, at), lambda items: cell(items, at + width * k)))
-        near = lambda placed, first: F.filter(placed, lambda x: (x["at"] >= first) & (x["at"] < first + size))
-        firsts = F.sequence(F.lit(0).cast("long"), width - 1, size)
-        return _let(placed, lambda placed: F.flatten(F.transform(firsts, lambda first: _let(near(placed, first), lambda some: group(first, some)))))
+    def between(ordered: Column, borders: Column) -> Column:
+        def one(_: Column, at: Column) -> Column:
+            start, stop = F.get(borders, at), F.get(borders, at + 1)
+            held = F.transform(F.slice(ordered, start + 2, stop - start - 1), lambda m: F.get(items, m.bitwiseAND(low).cast("int") - 1))
+            return F.when(stop == start + 1, empty(at)).otherwise(_let(held, lambda held: cell(held, at)))
 
-    return _let(F.greatest(F.lit(8), F.ceil(F.sqrt(width))).cast("long"), lambda size: F.concat(third(0, size), third(1, size), third(2, size)))
+        return F.transform(numbers, one)
+
+    borders = lambda ordered: F.concat(F.array_compact(F.transform(ordered, lambda m, at: F.when(m.bitwiseAND(low) == 0, at))), F.array(F.size(ordered)))
+    return _let(ordered, lambda ordered: _let(borders(ordered), lambda borders: between(ordered, borders)))
 
 
 def _sum(items: Column, of: Callable[[Column], Column]) -> Column:
@@ -68,40 +74,59 @@ def _xor(items: Column, of: Callable[[Column], Column], zero: Column) -> Column:
     return F.aggregate(items, zero, lambda a, x: a.bitwiseXOR(of(x)))
 
 
-def _taken(held: Column, signed: bool) -> Column:
-    """The contents of a cell that holds these digests; signed ones are (key, n) with n 1 or -1."""
-    key = (lambda x: x["item"]["key"]) if signed else (lambda x: x["item"])
-    count = _sum(held, lambda x: x["item"]["n"]) if signed else F.size(held)
-    return F.struct(count.alias("n"), _xor(held, key, F.lit(0).cast("long")).alias("key"), _xor(held, lambda x: _check(key(x)), F.lit(0)).alias("check"))
+def _cell(n: Column, key: Column, check: Column) -> Column:
+    return F.struct(n.alias("n"), key.alias("key"), check.alias("check"))
 
 
 def table(digests: Column, width: Column) -> Column:
     """The lookup table of an array of digests."""
-    return _cells(digests, lambda d: d, width, lambda held, at: _taken(held, False))
+    nothing = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
+    taken = lambda held, _: _cell(F.size(held), _xor(held, lambda d: d, F.lit(0).cast("long")), _xor(held, _check, F.lit(0)))
+    return _cells(digests, lambda d: d, width, F.sequence(F.lit(0).cast("long"), width * 3 - 1), lambda _: nothing, taken)
 
 
 def _less(a: Column, b: Column) -> Column:
-    return F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check"))
+    return _cell(a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"]))
 
 
 def peeled(difference: Column, width: Column) -> Column:
-    """The digests in a difference of two tables as (key, n), n being -1 for the second's; null if some stay hidden."""
+    """The digests in a difference of two tables as (key, n), n being -1 for the second's; null if some stay hidden.
+
+    Only cells that still hold something are kept from round to round.
+    """
     single = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"]))
+    filled = lambda cells: F.filter(cells, lambda c: (c["key"] != 0) | (c["n"] != 0) | (c["check"] != 0))
+    numbered = lambda at, c: F.struct(at.cast("long").alias("at"), c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"))
+    # Distinct numbers are found by hashing, distinct structs by comparing all with all.
+    keys = lambda some, n: F.array_distinct(F.transform(F.filter(some, lambda c: c["n"] == n), lambda c: c["key"]))
+    signed = lambda some, n: F.transform(keys(some, n), lambda key: F.struct(key.alias("key"), F.lit(n).alias("n")))
 
     def strip(state: Column, _: Column) -> Column:
         cells = state["cells"]
-        lone = F.array_distinct(F.transform(F.filter(cells, single), lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
-        rest = lambda held, at: F.when(F.size(held) == 0, F.get(cells, at.cast("int"))).otherwise(_less(F.get(cells, at.cast("int")), _taken(held, True)))
+        lone = _let(F.filter(cells, single), lambda some: F.concat(signed(some, 1), signed(some, -1)))
+        rest = lambda held, at: _let(
+            F.get(cells, at),
+            lambda c: F.struct(
+                c["at"].alias("at"),
+                (c["n"] - _sum(held, lambda x: x["n"])).alias("n"),
+                _xor(held, lambda x: x["key"], c["key"]).alias("key"),
+                _xor(held, lambda x: _check(x["key"]), c["check"]).alias("check"),
+            ),
+        )
+        left = lambda lone: filled(_cells(lone, lambda x: x["key"], width, F.transform(cells, lambda c: c["at"]), lambda at: F.get(cells, at), rest))
         next_state = lambda lone: F.struct(
-            F.when(F.size(lone) == 0, cells).otherwise(_cells(lone, lambda d: d["key"], width, rest)).alias("cells"),
+            F.when(F.size(lone) == 0, cells).otherwise(left(lone)).alias("cells"),
             F.concat(state["found"], lone).alias("found"),
             (F.size(lone) > 0).alias("more"),
         )
         return F.when(state["more"], _let(lone, next_state)).otherwise(state)
 
-    start = F.struct(difference.alias("cells"), F.array().cast("array<struct<key:bigint,n:int>>").alias("found"), F.lit(True).alias("more"))
-    empty = lambda cells: ~F.exists(cells, lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, strip, lambda s: F.when(empty(s["cells"]), s["found"]))
+    start = F.struct(
+        filled(F.transform(difference, lambda c, at: numbered(at, c))).alias("cells"),
+        F.array().cast("array<struct<key:bigint,n:int>>").alias("found"),
+        F.lit(True).alias("more"),
+    )
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, strip, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
 
 def _subtract(a: Column, b: Column) -> Column:

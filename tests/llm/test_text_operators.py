@@ -61,6 +61,24 @@ def test_version_fingerprints(spark, docs, texts):
     assert versions.compare_with_next(docs.limit(0)).count() == 0
 
 
+def test_tables_hold_each_digest_in_three_cells_without_searching_for_it(spark):
+    keys = [k * 0x9E3779B97F4A7C1 % (1 << 63) for k in range(1, 31)]
+    rows = spark.createDataFrame([(keys, keys[:20] + [5, 6])], "a array<long>, b array<long>")
+    width = F.lit(20).cast("long")
+    one, other = versions.table(F.col("a"), width), versions.table(F.col("b"), width)
+    cells = rows.select(one.alias("cells"))
+    # Looking through all digests for every cell would be a filter.
+    assert "filter(" not in cells._jdf.queryExecution().logical().toString()
+    expected = [[0, 0] for _ in range(60)]
+    for key in keys:
+        for third in range(3):
+            cell = expected[(key >> 21 * third) % 20 + 20 * third]
+            cell[0], cell[1] = cell[0] + 1, cell[1] ^ key
+    assert [[c.n, c.key] for c in cells.first().cells] == expected
+    found = rows.select(versions.peeled(versions._subtract(one, other), width).alias("found")).first().found
+    assert {tuple(x) for x in found} == {(k, 1) for k in keys[20:]} | {(5, -1), (6, -1)}
+
+
 def test_likeness_is_exact_for_long_texts(spark):
     rng = random.Random(4)
     rows = []
