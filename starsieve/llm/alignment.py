@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """What the tokens of different words are: totals, groups as text, and linked pairs of ids."""
+    """What the tokens of different words are: totals, groups as text (each with a semicolon behind it), and linked pairs of ids."""
 
     def __init__(self, words: int):
         self.totals = np.zeros((len(TOTALS), words), np.int64)
@@ -70,6 +72,8 @@ class Aligner:
         plain = lambda i: bytes([int(self.second.id_to_piece(i)[1:-1], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode()
         self.bytes_b = [plain(i) for i in range(self.second.get_piece_size())]
         self.size_a, self.size_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
+        # Ids as text: with a comma, and in a second row with the mark behind the last one of a group.
+        self.names_a, self.names_b = (np.array([[f"{i}{c}" for i in range(len(x))] for c in marks], object) for x, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;")))
 
     def _cuts_a(self, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids and the byte where each token ends."""
@@ -77,7 +81,7 @@ class Aligner:
         ids = np.array(found.ids, np.int64)
         if b"".join([self.bytes_a[i] for i in found.ids]) != raw:
             return None
-        starts, stops = np.array(found.offsets, np.int64).reshape(-1, 2).T
+        starts, stops = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(ids)).reshape(-1, 2).T
         begins = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
         ends = np.append(begins, len(raw))[stops]
         inside = np.append(starts[1:] < stops[:-1], False)
@@ -85,10 +89,11 @@ class Aligner:
         return ids, ends
 
     def _cuts_b(self, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray] | None:
-        pieces = self.second.encode(text[1:], return_type="proto").pieces
-        ids, ends = np.array([(p.id, p.end) for p in pieces], np.int64).reshape(-1, 2).T
-        if b"".join([self.bytes_b[i] for i in ids.tolist()]) != raw:
+        pieces = list(self.second.encode(text[1:], return_type="proto").pieces)
+        found = [p.id for p in pieces]
+        if b"".join([self.bytes_b[i] for i in found]) != raw:
             return None
+        ids, ends = np.array(found, np.int64), np.array([p.end for p in pieces], np.int64)
         # The model puts the first space there itself, so that its spans start behind it.
         ends = ends + 1
         inside = np.append(ends[1:] == ends[:-1], False) | (self.size_b[ids] == 1)
@@ -107,16 +112,19 @@ class Aligner:
                 self._align(words[half:], out, first + half)
             return
         (a, ends_a), (b, ends_b) = cuts
-        both = np.intersect1d(ends_a, ends_b)
+        shared = np.zeros((2, len(raw) + 1), bool)
+        shared[0, ends_a] = shared[1, ends_b] = True
+        both = np.flatnonzero(shared.all(axis=0))
         of_a, of_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
         size_a, size_b = (np.bincount(x, minlength=len(both)) for x in (of_a, of_b))
-        start_a, start_b = np.cumsum(size_a) - size_a, np.cumsum(size_b) - size_b
-        pairs = np.repeat(a, size_b[of_a]) << 32 | b[ranges(start_b[of_a], size_b[of_a])]
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups = [
-            f"{text_a[i] if n == 1 else ','.join(text_a[i : i + n])}|{text_b[j] if m == 1 else ','.join(text_b[j : j + m])}"
-            for i, n, j, m in zip(start_a.tolist(), size_a.tolist(), start_b.tolist(), size_b.tolist(), strict=True)
-        ]
+        stop_a, stop_b = np.cumsum(size_a), np.cumsum(size_b)
+        pairs = np.repeat(a, size_b[of_a]) << 32 | b[ranges((stop_b - size_b)[of_a], size_b[of_a])]
+        # Each group's tokens of the first kind, then those of the second.
+        names = np.empty(len(a) + len(b), object)
+        number_a, number_b = np.arange(len(a)), np.arange(len(b))
+        names[number_a + (stop_b - size_b)[of_a]] = self.names_a[(number_a + 1 == stop_a[of_a]).astype(int), a]
+        names[number_b + stop_a[of_b]] = self.names_b[(number_b + 1 == stop_b[of_b]).astype(int), b]
+        names = names.tolist()
         stops = np.searchsorted(both, np.cumsum([len(w.encode("utf-8", "replace")) for w in words]), side="right")
         each = np.stack([size_a, size_b, np.ones_like(size_a), size_a * size_b])
         sums = np.hstack([np.zeros((len(TOTALS), 1), np.int64), np.cumsum(each, axis=1)])
@@ -124,7 +132,8 @@ class Aligner:
         here = slice(first, first + len(words))
         out.totals[:, here] = np.diff(sums[:, at], axis=1)
         out.good[here] = True
-        out.groups[here] = [";".join(groups[i:j]) for i, j in zip(at.tolist(), at[1:].tolist())]
+        tokens = (sums[0] + sums[1])[at].tolist()
+        out.groups[here] = ["".join(names[i:j]) for i, j in zip(tokens, tokens[1:])]
         out.pairs.append(pairs)
 
     def align(self, words: list[str]) -> Words:
@@ -164,9 +173,8 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level, piece_model)
         for batch in blocks(batches, "text", block):
-            known: dict[str, int] = {}
-            number = lambda w: known.setdefault(w, len(known))
-            words = [np.fromiter(map(number, WORDS.split(" " + t)), np.int64) if t else np.zeros(0, np.int64) for t in batch.column("text").to_pylist()]
+            known: dict[str, int] = defaultdict(count().__next__)
+            words = [np.fromiter(map(known.__getitem__, WORDS.split(" " + t)), np.int64) if t else np.zeros(0, np.int64) for t in batch.column("text").to_pylist()]
             found = aligner.align(list(known))
             words = [w if found.good[w].all() else w[:0] for w in words]
             lengths, every = np.fromiter(map(len, words), np.int64, len(words)), np.concatenate(words)
@@ -179,7 +187,7 @@ def align_tokens(docs: DataFrame, byte_level: str, piece_model: str, block: int
                 here, run = np.unique(every[ends[low] - lengths[low] : ends[high - 1]], return_inverse=True)
                 sums = np.hstack([np.zeros((len(TOTALS), 1), np.int64), np.cumsum(found.totals[:, here][:, run], axis=1)])
                 totals = sums[:, stop] - sums[:, stop - size]
-                digests = [hashlib.sha256(";".join([found.groups[i] for i in w.tolist()]).encode()).hexdigest() if len(w) else "" for w in words[low:high]]
+                digests = [hashlib.sha256("".join([found.groups[i] for i in w.tolist()])[:-1].encode()).hexdigest() if len(w) else "" for w in words[low:high]]
                 n = n_pairs[here]
                 pair, own = np.unique(linked[ranges(start_pairs[here], n)], return_inverse=True)
                 # In how many texts of the run each pair is linked.

@@ -81,6 +81,20 @@ def test_token_alignment(docs, texts):
     assert alignment.align_tokens(docs.limit(0), *paths).count() == 0
 
 
+def test_groups_of_a_word_are_written_from_prepared_names():
+    """Ids are turned into text once for each vocabulary, not once for each token."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = alignment.Aligner(*(os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    assert aligner.names_a[:, 12].tolist() == ["12,", "12|"] and aligner.names_b[:, 7].tolist() == ["7,", "7;"]
+    words = [" the", " \U0001d518x", " unbelievably"]
+    found = aligner.align(words)
+    for word, groups, totals in zip(words, found.groups, found.totals.T.tolist(), strict=True):
+        pairs = [[side.split(",") for side in group.split("|")] for group in groups.split(";")[:-1]]
+        assert [int(i) for a, _ in pairs for i in a] == aligner.first.encode(word, add_special_tokens=False).ids
+        assert [int(i) for _, b in pairs for i in b] == aligner.second.encode(word[1:])
+        assert totals == [sum(len(a) for a, _ in pairs), sum(len(b) for _, b in pairs), len(pairs), sum(len(a) * len(b) for a, b in pairs)]
+
+
 def test_token_alignment_stores_short_rows(spark, docs, texts, tmp_path, monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
     paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
